@@ -138,7 +138,7 @@ def float_burst_archive(spark: SparkSession, folder: str, out_dir: str | None =
     b = accepted(spark, folder).drop("accepted")
     path = output_path(spark, "float_burst_archive", out_dir)
     write_parquet(b, path, partition_by=["platform_id"])
-    return spark.read.schema(b.schema).parquet(path)
+    return spark.read.schema(b.schema).parquet(path).select(*b.columns)
 
 
 def float_picture_extract(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -495,7 +495,7 @@ def float_track_compile(spark: SparkSession, folder: str, out_dir: str | None =
     )
     path = output_path(spark, "float_tracks", out_dir)
     write_parquet(track, path, partition_by=["platform_id"])
-    return spark.read.schema(track.schema).parquet(path)
+    return spark.read.schema(track.schema).parquet(path).select(*track.columns)
 
 
 def payload_completeness(spark: SparkSession, folder: str) -> DataFrame:

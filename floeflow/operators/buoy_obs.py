@@ -1,7 +1,8 @@
 """Buoy reports to canonical observations.
 
 A report is valid when its device time parses and its platform is registered.
-Re-sent reports share ``(platform_id, ts)``; the one received last is kept.
+Re-sent reports share ``(platform_id, ts)``; the one received last is kept
+(among copies received at the same moment, the most complete one).
 Every temperature sensor is paired by position with the platform's depth list,
 and the value of the shallowest sensor above 5 m that reported is taken, with
 its depth.  Salinity works the same way with the salinity depth list.
@@ -106,21 +107,39 @@ def canonical_row(extra: Sequence[str] = ()) -> list[Column]:
         s["value"].alias("salinity"),
         t["depth"].alias("depth_t"),
         s["depth"].alias("depth_s"),
+        filled_count(REPORT_VALUES).alias("_filled"),
     ] + [nan_to_null(c).alias(c) for c in extra]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` (ties: greatest values).
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """One row per key: the one with the greatest ``order`` (one column or several,
+    compared left to right; remaining ties: greatest values).
 
-    A grouped ``max`` of a struct led by the order column: it aggregates
+    A grouped ``max`` of a struct led by the order columns: it aggregates
     partially before the shuffle, so duplicate copies cost nothing extra.
     """
-    packed = F.max(F.struct(F.col(order), *[F.col(c) for c in columns])).alias("_latest")
+    order_cols = [order] if isinstance(order, str) else list(order)
+    packed = F.max(F.struct(*[F.col(c) for c in [*order_cols, *columns]])).alias("_latest")
     return df.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col("_latest")[c].alias(c) for c in [order, *columns]]
+        *keys, *[F.col("_latest")[c].alias(c) for c in [*order_cols, *columns]]
+    )
+
+
+def filled_count(columns: Sequence[str]) -> Column:
+    """Number of present (non-null, non-NaN) values among raw report columns."""
+    return sum(
+        (F.when(nan_to_null(c).isNotNull(), F.lit(1)).otherwise(F.lit(0)) for c in columns),
+        F.lit(0),
     )
 
 
+# Raw measurement columns whose completeness settles ties between copies of a
+# report received at the same time.
+REPORT_VALUES = ("latitude", "longitude", *TEMPERATURE_SENSORS, *SALINITY_SENSORS)
+
+
 def canonical_buoy_obs(
     reports: DataFrame,
     registry: DataFrame,
@@ -135,13 +154,13 @@ def canonical_buoy_obs(
     checked = check_reports(reports, registry).filter(F.col("reject_reason").isNull())
     rows = checked.select(*canonical_row(extra))
     value_cols = ["lat", "lon", "temperature", "salinity", "depth_t", "depth_s", *extra]
-    latest = latest_per_key(rows, ["platform_id", "ts"], "received_ts", value_cols)
+    latest = latest_per_key(rows, ["platform_id", "ts"], ["received_ts", "_filled"], value_cols)
     out_cols = [F.col("platform_id"), F.col("ts")]
     for c in ["lat", "lon", "temperature", "salinity", "depth_t", "depth_s"]:
         out_cols.append(round_half_up(c, 3).alias(c) if rounded else F.col(c))
     out_cols += [F.col(c) for c in extra]
     if keep_received:
-        out_cols.append(F.col("received_ts"))
+        out_cols += [F.col("received_ts"), F.col("_filled").alias("filled")]
     return latest.select(*out_cols)
 
 
@@ -153,9 +172,10 @@ def distinct_reports(reports: DataFrame, registry: DataFrame, columns: Sequence[
         "platform_id",
         "ts",
         "received_ts",
+        filled_count(REPORT_VALUES).alias("_filled"),
         *[nan_to_null(c).alias(c) for c in columns],
     )
-    latest = latest_per_key(rows, ["platform_id", "ts"], "received_ts", list(columns))
+    latest = latest_per_key(rows, ["platform_id", "ts"], ["received_ts", "_filled"], list(columns))
     depths = registry.select("platform_id", "tdepths", "sdepths").dropDuplicates(["platform_id"])
     return latest.join(depths, "platform_id", "inner")
 

@@ -76,12 +76,11 @@ def check_reports(reports: DataFrame, registry: DataFrame) -> DataFrame:
 
     ``reject_reason`` is NULL for valid reports, ``'bad_time'`` when the device
     time does not parse and ``'unknown_platform'`` when the id is not registered.
-    The registry holds one row per platform, so the planner broadcasts it when
-    its measured size is small and falls back to a shuffle join otherwise.
+    The registry holds one row per platform (its id is unique), so the planner
+    broadcasts it when its measured size is small and falls back to a shuffle
+    join otherwise.
     """
-    reg = registry.select(
-        "platform_id", "tdepths", "sdepths", F.lit(True).alias("_registered")
-    ).dropDuplicates(["platform_id"])
+    reg = registry.select("platform_id", "tdepths", "sdepths", F.lit(True).alias("_registered"))
     out = reports.withColumn("ts", parse_device_time("device_time")).join(
         reg, "platform_id", "left"
     )
@@ -176,7 +175,7 @@ def distinct_reports(reports: DataFrame, registry: DataFrame, columns: Sequence[
         *[nan_to_null(c).alias(c) for c in columns],
     )
     latest = latest_per_key(rows, ["platform_id", "ts"], ["received_ts", "_filled"], list(columns))
-    depths = registry.select("platform_id", "tdepths", "sdepths").dropDuplicates(["platform_id"])
+    depths = registry.select("platform_id", "tdepths", "sdepths")
     return latest.join(depths, "platform_id", "inner")
 
 

@@ -101,7 +101,7 @@ def archive_attributes(spark: SparkSession, folder: str) -> DataFrame:
     cov = coverage(obs)
     reg = platforms(spark, folder).select(
         "platform_id", "display_name", "wmo", "brand", "vessel", "tdepths", "sdepths"
-    ).dropDuplicates(["platform_id"])
+    )
     return cov.join(reg, "platform_id", "left").select(
         "platform_id",
         F.concat(F.lit("Drifting buoy hydrography, "), F.coalesce("display_name", "platform_id")).alias("title"),

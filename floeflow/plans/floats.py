@@ -24,7 +24,7 @@ from floeflow.operators.float_decode import (
     name_time,
 )
 from floeflow.operators.sequence import with_neighbours
-from floeflow.session import output_path
+from floeflow.session import output_path, reuse
 from floeflow.sinks.files import read_csv, read_parquet, write_csv, write_parquet
 from floeflow.sinks.blobs import write_blobs
 from floeflow.sources.sbd import KNOWN_TYPES
@@ -201,13 +201,18 @@ def wind_cap_rows(screened: DataFrame, limit: float = 30.0) -> DataFrame:
     )
 
 
+def screened_met(spark: SparkSession, folder: str) -> DataFrame:
+    """Screened weather rows, written once: the wind cap reads them twice."""
+    return reuse(met_screen_rows(accepted(spark, folder)), "float_met_screen")
+
+
 def wind_cap(spark: SparkSession, folder: str, limit: float = 30.0) -> DataFrame:
-    return wind_cap_rows(met_screen_rows(accepted(spark, folder)), limit).drop("air_temp")
+    return wind_cap_rows(screened_met(spark, folder), limit).drop("air_temp")
 
 
 def relative_wind_class(spark: SparkSession, folder: str, limit: float = 30.0) -> DataFrame:
     """Wind class ``ceil(64 * speed / track maximum)`` for speeds strictly between 0 and 50."""
-    rows = wind_cap_rows(met_screen_rows(accepted(spark, folder)), limit).filter(
+    rows = wind_cap_rows(screened_met(spark, folder), limit).filter(
         (F.col("wind_speed") > 0) & (F.col("wind_speed") < 50)
     )
     top = rows.groupBy("platform_id").agg(F.max("wind_speed").alias("_m"))
@@ -400,15 +405,22 @@ def flag_bad_bursts(
 
 
 def good_bursts(spark: SparkSession, folder: str, max_drift: float = 1.5) -> DataFrame:
-    return flag_bad_bursts(accepted(spark, folder), max_drift).filter(F.col("reason").isNull())
+    """Good bursts with position, written once to a run table: the drift
+    computation reads them from several branches, and each would otherwise run
+    the message decoder again."""
+    good = flag_bad_bursts(accepted(spark, folder), max_drift).filter(F.col("reason").isNull())
+    return reuse(good.select(*KEY, "lat", "lon", "hs", "drift_speed"), "float_good_bursts")
 
 
 def bad_burst_filter(
     spark: SparkSession, folder: str, max_drift: float = 1.5, out_dir: str | None = None
 ) -> DataFrame:
     """Good bursts; rejected bursts are written with their reason."""
-    flagged = flag_bad_bursts(accepted(spark, folder), max_drift)
     cols = [*KEY, "lat", "lon", "hs", "drift_speed"]
+    flagged = reuse(
+        flag_bad_bursts(accepted(spark, folder), max_drift).select(*cols, "reason", "file_name"),
+        "float_flagged_bursts",
+    )
     write_parquet(
         flagged.filter(F.col("reason").isNotNull()).select(*cols, "reason", "file_name"),
         output_path(spark, "float_bad_bursts", out_dir),
@@ -477,12 +489,12 @@ def float_track_compile(spark: SparkSession, folder: str, out_dir: str | None =
     rejection before computed drift replaces it."""
     b = accepted(spark, folder)
     flagged = flag_bad_bursts(b).filter(F.col("reason").isNull())
-    good = flagged.select(
+    good = reuse(flagged.select(
         *KEY, "lat", "lon", "hs", F.col("position_source"), "file_name",
         *[c for c in fl.wave_sentinel_columns()[1:]],
         F.col("power.battery").alias("battery"),
         *fl.met_screen_columns(),
-    )
+    ), "float_track_bursts")
     drift = gap_screen(drift_rows(good)).select(*KEY, "drift_speed", "drift_dir", "drift_east", "drift_north")
     counts = good.groupBy("platform_id").agg(F.count(F.lit(1)).alias("_n"))
     capped = F.coalesce((F.col("_n") > 1) & (F.col("wind_speed") > 30), F.lit(False))
@@ -502,7 +514,8 @@ def payload_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts carrying the greatest number of distinct payload kinds of their float."""
     known = F.array(*[F.lit(t) for t in KNOWN_TYPES])
     n_fields = F.size(F.array_distinct(F.filter("record_types", lambda t: F.array_contains(known, t))))
-    rows = accepted(spark, folder).select(*KEY, n_fields.cast("int").alias("n_fields"))
+    rows = reuse(accepted(spark, folder).select(*KEY, n_fields.cast("int").alias("n_fields")),
+                 "float_payload_kinds")
     top = rows.groupBy("platform_id").agg(F.max("n_fields").alias("_max"))
     return rows.join(top, "platform_id").filter(F.col("n_fields") == F.col("_max")).drop("_max")
 
@@ -574,7 +587,9 @@ def spectrogram_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def spectral_mean_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Mean frequency per bin over a float's bursts of its most common spectrum length."""
-    s = spectra(spark, folder).withColumn("_len", F.size("freq"))
+    s = reuse(spectra(spark, folder).select(*KEY, "freq"), "float_spectra").withColumn(
+        "_len", F.size("freq")
+    )
     lengths = s.groupBy("platform_id", "_len").agg(F.count(F.lit(1)).alias("_c"))
     common = lengths.groupBy("platform_id").agg(
         F.max(F.struct("_c", "_len"))["_len"].alias("_len")

@@ -70,3 +70,18 @@ def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
 def run_scoped_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's intermediate table (never shared between runs)."""
     return f"{checkpoint_root(spark)}/floeflow-runs/{name}-{uuid.uuid4().hex}"
+
+
+def reuse(df, name: str = "intermediate"):
+    """Compute ``df`` once and cut its lineage: written as a Parquet table in a
+    fresh run folder under the shared checkpoint folder and read back.
+
+    For intermediates that several branches of a job read (parsed replies,
+    decoded messages), so that none of them recomputes them, and a lost
+    executor costs a re-read, not a re-parse.  One columnar pass, unlike an RDD
+    checkpoint, which computes its input twice unless cached.
+    """
+    spark = df.sparkSession
+    path = run_scoped_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -10,8 +10,12 @@ the file name with built-in expressions.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
 
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +25,11 @@ from floeflow.sources.sbd import DECODED_SCHEMA, decode_message
 
 NAME_TIME_FORMAT = "ddMMMyyyy_HHmmss"
 
+# The decoder runs in the executors' Python workers; shipping its code with the
+# task means executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[decode_message.__module__])
+
 
 def name_platform(file_name: str | Column = "file_name") -> Column:
     """Float id: the text between ``buoy-`` and the next ``-`` (NULL if absent)."""

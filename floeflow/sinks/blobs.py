@@ -8,10 +8,16 @@ the written files is saved as a Parquet table beside them.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# The writer runs in the executors' Python workers; its code travels with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fs_root(root: str) -> str:
     if root.startswith("file:") and not root.startswith("file://"):

@@ -124,3 +124,35 @@ def test_trailing_window(spark):
     )
     out = sorted((r["platform_id"], r["ts"], r["hours"]) for r in trailing_window(obs, 48).collect())
     assert out == [("B1", at(3600), 0.0), ("B1", at(49 * 3600), 48.0), ("B2", at(0), 0.0)]
+
+
+def test_differing_copies_of_a_sample_first_read_wins(spark):
+    # Made-up glider replies: reply 7 repeats the shallow sample at 10:00 with other
+    # values; reply 5 (fetched earlier) holds the 11:00 sample twice as well.
+    from floeflow.operators.align import ct_samples
+    from floeflow.sources.gliders import records
+
+    body7 = (
+        '[{"timeStamp": "2022-09-01T10:00:00", "longitude": "0", "temperature (C)": 1.5, '
+        '"salinity (PSU)": 27.0}, {"timeStamp": "2022-09-01T10:00:00", "longitude": "0", '
+        '"temperature (C)": 9.5, "salinity (PSU)": 21.0}]'
+    )
+    body5 = (
+        '[{"timeStamp": "2022-09-01T11:00:00", "longitude": "0", "temperature (C)": 2.5, '
+        '"salinity (PSU)": 28.0}, null]'
+    )
+    body8 = (
+        '[{"timeStamp": "2022-09-01T11:00:00", "longitude": "0", "temperature (C)": 8.5, '
+        '"salinity (PSU)": 20.0}]'
+    )
+    reports = spark.createDataFrame(
+        [(7, "G1", "ct", at(0), at(0), body7), (5, "G1", "ct", at(0), at(0), body5),
+         (8, "G1", "ct", at(0), at(0), body8)],
+        "report_id long, vehicle string, report_type string, window_start timestamp, "
+        "window_end timestamp, body string",
+    )
+    out = ct_samples(records(reports)).orderBy("ts").collect()
+    assert [(r["ts"].hour, r["temperature"], r["salinity"]) for r in out] == [
+        (10, 1.5, 27.0),
+        (11, 2.5, 28.0),
+    ]

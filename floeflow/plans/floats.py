@@ -269,7 +269,8 @@ def wave_attenuation_fit(
 
     ``x`` = metres north of ``edge_lat``; ``h0`` = mean height south of it;
     ``alpha`` = least squares slope through the origin of ``ln h0 - ln hs`` on ``x``.
-    Two global aggregates; no row leaves its task before the partial sums.
+    Since ``sum(x (ln h0 - ln hs)) = ln h0 * sum(x) - sum(x ln hs)``, one global
+    aggregate of partial sums gives both; each task sends one row of sums.
     """
     rec = wave_record_rows(accepted(spark, folder)).filter(
         (F.col("hs") > 0) & F.col("lat").isNotNull()
@@ -280,18 +281,19 @@ def wave_attenuation_fit(
         rec = rec.filter(F.col("ts") <= F.lit(end).cast("timestamp"))
     x = metres_north("lat", edge_lat)
     pts = rec.select(x.alias("x"), F.col("hs"))
-    h0 = pts.agg(
-        F.avg(F.when(F.col("x") < 0, F.col("hs"))).alias("h0"),
-        F.count_if(F.col("x") < 0).alias("n_out"),
-        F.count_if(F.col("x") > 0).alias("n_in"),
-    )
-    y = F.log(F.col("h0")) - F.log(F.col("hs"))
-    fit = pts.filter(F.col("x") > 0).crossJoin(F.broadcast(h0.select("h0"))).agg(
-        F.sum(F.col("x") * y).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx")
-    )
-    return h0.crossJoin(fit).select(
+    inside, outside = F.col("x") > 0, F.col("x") < 0
+    sums = pts.agg(
+        F.avg(F.when(outside, F.col("hs"))).alias("h0"),
+        F.count_if(outside).alias("n_out"),
+        F.count_if(inside).alias("n_in"),
+        F.sum(F.when(inside, F.col("x"))).alias("sx"),
+        F.sum(F.when(inside, F.col("x") * F.log(F.col("hs")))).alias("sx_ln_hs"),
+        F.sum(F.when(inside, F.col("x") * F.col("x"))).alias("sxx"),
+    )
+    slope = (F.log(F.col("h0")) * F.col("sx") - F.col("sx_ln_hs")) / F.col("sxx")
+    return sums.select(
         "h0",
-        F.when((F.col("n_out") > 0) & (F.col("n_in") > 0), F.col("sxy") / F.col("sxx")).alias("alpha"),
+        F.when((F.col("n_out") > 0) & (F.col("n_in") > 0), slope).alias("alpha"),
         "n_out",
         "n_in",
     )

@@ -86,20 +86,25 @@ def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rep.select(*out)
 
 
-def archive_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def archive_attributes(archive: DataFrame, registry: DataFrame) -> DataFrame:
     """Per-buoy data set attributes: coverage bounds and ISO 8601 duration, sensor
-    depths, registry identity."""
-    obs = distinct_reports(buoy_reports(spark, folder), platforms(spark, folder), ["latitude", "longitude"])
-    obs = obs.select(
+    depths, registry identity.
+
+    Computed from the archive data as written (fill values read as missing), so
+    the raw reports are de-duplicated only once per export.
+    """
+
+    def present(c: str):
+        return F.when(F.col(c) != F.lit(FILL_VALUE), F.col(c))
+
+    obs = archive.select(
         "platform_id",
-        "ts",
-        F.col("latitude").alias("lat"),
-        wrap_longitude("longitude").alias("lon"),
-        "tdepths",
-        "sdepths",
+        F.col("dates").alias("ts"),
+        present("latitude").alias("lat"),
+        present("longitude").alias("lon"),
     )
     cov = coverage(obs)
-    reg = platforms(spark, folder).select(
+    reg = registry.select(
         "platform_id", "display_name", "wmo", "brand", "vessel", "tdepths", "sdepths"
     )
     return cov.join(reg, "platform_id", "left").select(
@@ -126,5 +131,9 @@ def l1_archive_export(spark: SparkSession, folder: str, out_dir: str | None = No
     rows = archive_rows(spark, folder)
     path = output_path(spark, "l1_archive", out_dir)
     write_parquet(rows, path, partition_by=["platform_id"])
-    write_parquet(archive_attributes(spark, folder), output_path(spark, "l1_archive_attributes", out_dir))
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    write_parquet(
+        archive_attributes(written, platforms(spark, folder)),
+        output_path(spark, "l1_archive_attributes", out_dir),
+    )
+    return written

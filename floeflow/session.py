@@ -37,11 +37,12 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Falls back to a folder under the SQL warehouse (the catalog's shared
-    location) only when the session names none, and registers it so that
-    ``DataFrame.checkpoint`` works.
+    ``spark.checkpoint.dir`` when set; else the folder already registered with
+    ``SparkContext.setCheckpointDir``; else a folder under the SQL warehouse
+    (the catalog's shared location), registered so that ``DataFrame.checkpoint``
+    works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"

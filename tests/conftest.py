@@ -20,7 +20,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
+        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     session.conf.set("floeflow.output.dir", scratch + "/out")
     yield session
 

@@ -163,6 +163,26 @@ def canonical_buoy_obs(
     return latest.select(*out_cols)
 
 
+def latest_buoy_obs(reports: DataFrame, registry: DataFrame) -> DataFrame:
+    """Latest canonical row of each platform, without building the whole table.
+
+    The canonical table keeps, per ``(platform_id, ts)``, the greatest
+    ``(received_ts, completeness, values)``; its latest row per platform is the
+    one with the greatest ``ts``.  Both choices are one ordering led by ``ts``,
+    so a single grouped ``max`` per platform picks the same row.  It combines
+    map-side, so each task ships about one row per platform to the shuffle
+    instead of every report, and a platform with a third of all reports costs
+    no more than any other.
+    """
+    checked = check_reports(reports, registry).filter(F.col("reject_reason").isNull())
+    rows = checked.select(*canonical_row())
+    value_cols = ["lat", "lon", "temperature", "salinity", "depth_t", "depth_s"]
+    latest = latest_per_key(rows, ["platform_id"], ["ts", "received_ts", "_filled"], value_cols)
+    return latest.select(
+        "platform_id", "ts", *[round_half_up(c, 3).alias(c) for c in value_cols]
+    )
+
+
 def distinct_reports(reports: DataFrame, registry: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Valid reports de-duplicated on ``(platform_id, ts)`` with the raw ``columns``
     of the report received last, plus the registry depth lists."""

@@ -334,36 +334,140 @@ def good_rows(rows):
     return out
 
 
-def test_drift_velocity(spark, case):
-    folder, rows = case
+def expected_drift(rows):
+    """Central-difference drift of the good bursts with a position, with the
+    seconds between each burst's neighbours (None at the ends)."""
     tracks = defaultdict(list)
     for r in good_rows(rows):
         if r["lat"] is not None and r["lon"] is not None:
             tracks[r["platform_id"]].append(r)
-    want = []
+    out = []
     for pid, track in tracks.items():
         track.sort(key=lambda r: r["ts"])
         n = len(track)
         mean_lat = sum(r["lat"] for r in track) / n
         for k, r in enumerate(track):
-            speed = direction = None
-            if n > 3 and 0 < k < n - 1:
+            speed = direction = span = None
+            if 0 < k < n - 1:
+                span = (track[k + 1]["ts"] - track[k - 1]["ts"]).total_seconds()
+            if n > 3 and span:
                 a, b = track[k - 1], track[k + 1]
-                secs = (b["ts"] - a["ts"]).total_seconds()
-                if secs != 0:
-                    vn = math.radians(b["lat"] - a["lat"]) * 6371000 / secs
-                    ve = math.radians(b["lon"] - a["lon"]) * 6371000 * math.cos(math.radians(mean_lat)) / secs
-                    speed = math.sqrt(ve * ve + vn * vn)
-                    # Zero motion has no bearing; the job reports 90 (east) for it.
-                    direction = 90.0 if ve == 0 and vn == 0 else math.degrees(math.atan2(ve, vn)) % 360.0
-            want.append({"platform_id": pid, "ts": r["ts"], "drift_speed": speed, "drift_dir": direction})
-    got = floats.drift_velocity(spark, folder)
-    rows_got = {(r["platform_id"], r["ts"]): r for r in got.collect()}
-    assert set(rows_got) == {(w["platform_id"], w["ts"]) for w in want}
+                vn = math.radians(b["lat"] - a["lat"]) * 6371000 / span
+                ve = math.radians(b["lon"] - a["lon"]) * 6371000 * math.cos(math.radians(mean_lat)) / span
+                speed = math.sqrt(ve * ve + vn * vn)
+                # Zero motion has no bearing; the job reports 90 (east) for it.
+                direction = 90.0 if ve == 0 and vn == 0 else math.degrees(math.atan2(ve, vn)) % 360.0
+            out.append({"platform_id": pid, "ts": r["ts"], "drift_speed": speed, "drift_dir": direction,
+                        "span": span})
+    return out
+
+
+def compare_loose(df, want, key, columns, tol=1e-7):
+    got = {tuple(r[k] for k in key): r for r in df.collect()}
+    assert set(got) == {tuple(w[k] for k in key) for w in want}
     for w in want:
-        g = rows_got[(w["platform_id"], w["ts"])]
-        for c in ("drift_speed", "drift_dir"):
+        g = got[tuple(w[k] for k in key)]
+        for c in columns:
             if w[c] is None or g[c] is None:
-                assert w[c] == g[c], (w, g)
+                assert w[c] == g[c], (c, w, g)
             else:
-                assert math.isclose(g[c], w[c], rel_tol=1e-7, abs_tol=1e-7), (c, w, g)
+                assert math.isclose(g[c], w[c], rel_tol=tol, abs_tol=tol), (c, w, g)
+
+
+def test_drift_velocity(spark, case):
+    folder, rows = case
+    compare_loose(floats.drift_velocity(spark, folder), expected_drift(rows), KEY, ("drift_speed", "drift_dir"))
+
+
+def test_drift_gap_screen(spark, case):
+    folder, rows = case
+    want = []
+    for w in expected_drift(rows):
+        speed, direction = w["drift_speed"], w["drift_dir"]
+        if w["span"] is not None and w["span"] / 2 > 7200:
+            speed = direction = None
+        east = north = None
+        if speed is not None:
+            east = speed * math.sin(math.radians(direction))
+            north = speed * math.cos(math.radians(direction))
+        want.append({"platform_id": w["platform_id"], "ts": w["ts"], "drift_speed": speed,
+                     "drift_dir": direction, "drift_east": east, "drift_north": north})
+    compare_loose(floats.drift_gap_screen(spark, folder), want, KEY,
+                  ("drift_speed", "drift_dir", "drift_east", "drift_north"))
+
+
+def test_ct_depths_and_inventory(spark, case):
+    folder, rows = case
+    want = [{"platform_id": r["platform_id"], "ts": r["ts"], "n_ct": len(r["watertemp"]),
+             "ctdepth": CT_DEPTHS.get(len(r["watertemp"])), "watertemp": r["watertemp"],
+             "salinity": r["salinity"]} for r in rows]
+    compare(floats.ct_depths_by_sensor_count(spark, folder), want, KEY)
+    depths = defaultdict(set)
+    for r in rows:
+        depths[r["platform_id"]].update(CT_DEPTHS.get(len(r["watertemp"]), []))
+    want = [{"platform_id": p, "depths": sorted(d), "n_depths": len(d)} for p, d in depths.items()]
+    compare(floats.ct_depth_inventory(spark, folder), want, ("platform_id",))
+
+
+def test_met_screen_and_relative_wind(spark, case):
+    folder, rows = case
+    screened, relative = [], []
+    for r in rows:
+        m = r["met"]
+        if m is None:
+            continue
+        at, ws = m["air_temp"], m["wind_speed"]
+        if at is not None and (at == 0 or at < -20 or at > 50):
+            at = ws = None
+        screened.append({"platform_id": r["platform_id"], "ts": r["ts"], "air_temp": at, "wind_speed": ws,
+                         "wind_dir": m["wind_dir"]})
+        no_fix = m["lat_raw"] == 0
+        relative.append({"platform_id": r["platform_id"], "ts": r["ts"],
+                         "wind_dir_true": None if no_fix else m["wind_dir"],
+                         "wind_dir_rel": m["wind_dir"] if no_fix else None, "wind_speed": m["wind_speed"]})
+    compare(floats.met_screen(spark, folder), screened, KEY)
+    compare(floats.relative_wind(spark, folder), relative, KEY)
+
+
+def test_wave_records_union(spark, case):
+    folder, rows = case
+    want = [{"source": "float", "platform_id": r["platform_id"], "ts": r["ts"], "hs": r["hs"],
+             "lat": r["lat"], "lon": r["lon"]} for r in rows if r["hs"] is not None]
+    compare(floats.wave_records_union(spark, folder), want, ("source", *KEY))
+
+
+def test_wave_attenuation_fit(spark, case):
+    folder, rows = case
+    recs = [r for r in rows if r["hs"] is not None and r["hs"] > 0 and r["lat"] is not None]
+    xs = [(math.radians(r["lat"] - 72.4) * 6371000, r["hs"]) for r in recs]
+    out = [hs for x, hs in xs if x < 0]
+    inside = [(x, hs) for x, hs in xs if x > 0]
+    h0 = sum(out) / len(out) if out else None
+    alpha = None
+    if out and inside:
+        alpha = sum(x * (math.log(h0) - math.log(hs)) for x, hs in inside) / sum(x * x for x, _ in inside)
+    got = floats.wave_attenuation_fit(spark, folder).collect()
+    assert len(got) == 1
+    g = got[0]
+    assert (g["n_out"], g["n_in"]) == (len(out), len(inside))
+    for c, v in (("h0", h0), ("alpha", alpha)):
+        if v is None or g[c] is None:
+            assert g[c] == v, (c, g[c], v)
+        else:
+            assert math.isclose(g[c], v, rel_tol=1e-9), (c, g[c], v)
+
+
+def test_spectral_mean_frequency(spark, case):
+    folder, rows = case
+    acc = defaultdict(list)
+    for r in rows:
+        if "freq" in r:
+            for k, f in enumerate(r["freq"]):
+                acc[(r["platform_id"], k)].append(f)
+    want = []
+    for (pid, k), fs in acc.items():
+        vals = [f for f in fs if f is not None]
+        want.append({"platform_id": pid, "k": k, "mean_freq": sum(vals) / len(vals) if vals else None,
+                     "n_bursts": len(fs)})
+    compare_loose(floats.spectral_mean_frequency(spark, folder), want, ("platform_id", "k"),
+                  ("mean_freq",), tol=1e-9)

@@ -24,6 +24,8 @@ from floeflow.plans import floats
 MONTHS = {m: i + 1 for i, m in enumerate("Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split())}
 KNOWN = {0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 50, 51}
 WAVE_BINS = 42
+# Height (m) of the weather measurement by weather record type.
+MET_HEIGHT = {2: 0.4, 8: 0.84, 11: 0.71}
 
 
 def f32(b: bytes, offset: int):
@@ -121,6 +123,7 @@ def bursts(folder: str) -> list[dict]:
             row["lat"], row["lon"] = ddmm(row["met"]["lat_raw"]), ddmm(row["met"]["lon_raw"], True)
         else:
             row["lat"] = row["lon"] = None
+        row["weather_types"] = [t for t, _ in recs if t in MET_HEIGHT]
         cts = [b for t, b in recs if t == 4]
         row["salinity"] = [f32(b, 8) if len(b) >= 12 else None for b in cts]
         row["watertemp"] = [f32(b, 4) if len(b) >= 8 else None for b in cts]
@@ -471,3 +474,96 @@ def test_spectral_mean_frequency(spark, case):
                      "n_bursts": len(fs)})
     compare_loose(floats.spectral_mean_frequency(spark, folder), want, ("platform_id", "k"),
                   ("mean_freq",), tol=1e-9)
+
+
+def test_latitude_aspect(spark, case):
+    folder, rows = case
+    lats = defaultdict(list)
+    for r in rows:
+        if r["lat"] is not None:
+            lats[r["platform_id"]].append(r["lat"])
+    want = []
+    for pid, v in lats.items():
+        mean_lat = sum(v) / len(v)
+        want.append({"platform_id": pid, "mean_lat": mean_lat, "aspect": 1 / abs(math.cos(math.radians(mean_lat)))})
+    compare_loose(floats.latitude_aspect(spark, folder), want, ("platform_id",), ("mean_lat", "aspect"), tol=1e-9)
+
+
+def test_met_height_by_record(spark, case):
+    folder, rows = case
+    want = []
+    for r in rows:
+        last = r["weather_types"][-1] if r["weather_types"] else None
+        want.append({"platform_id": r["platform_id"], "ts": r["ts"],
+                     "met_height": MET_HEIGHT.get(last), "source_type": last})
+    compare(floats.met_height_by_record(spark, folder), want, KEY)
+
+
+def spectral_hs_of(energy, freq):
+    df = statistics.median(freq[k + 1] - freq[k] for k in range(WAVE_BINS - 1))
+    vals = [e for e in energy if e is not None]
+    return 4 * math.sqrt(sum(vals) * df) if vals else None
+
+
+def infill(energy, freq):
+    """Zero bins above 0.04 Hz interpolated between the nearest bins with energy,
+    with (0.04, 0) as an extra anchor, when more than 10 bins have energy."""
+    if sum(1 for e in energy if e is not None and e > 0) <= 10:
+        return list(energy)
+    anchors = [(0.04, 0.0)] + [(f, e) for f, e in zip(freq, energy) if e is not None and e > 0]
+    out = []
+    for f, e in zip(freq, energy):
+        if e == 0 and f > 0.04:
+            lo = max((a for a in anchors if a[0] < f), default=None)
+            hi = min((a for a in anchors if a[0] > f), default=None)
+            if lo is not None and hi is not None:
+                e = lo[1] + (hi[1] - lo[1]) * (f - lo[0]) / (hi[0] - lo[0])
+        out.append(e)
+    return out
+
+
+def test_spectral_zero_infill(spark, case):
+    folder, rows = case
+    want = []
+    for r in rows:
+        if "energy" not in r:
+            continue
+        filled = infill(r["energy"], r["freq"])
+        want.append({"platform_id": r["platform_id"], "ts": r["ts"], "energy": filled,
+                     "hs_filled": spectral_hs_of(filled, r["freq"])})
+    got = {(g["platform_id"], g["ts"]): g for g in floats.spectral_zero_infill(spark, folder).collect()}
+    assert set(got) == {(w["platform_id"], w["ts"]) for w in want}
+    for w in want:
+        g = got[(w["platform_id"], w["ts"])]
+        assert len(g["energy"]) == len(w["energy"])
+        for a, b in zip(g["energy"], w["energy"]):
+            assert (a is None) == (b is None) and (a is None or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12))
+        assert (g["hs_filled"] is None) == (w["hs_filled"] is None)
+        if w["hs_filled"] is not None:
+            assert math.isclose(g["hs_filled"], w["hs_filled"], rel_tol=1e-9)
+
+
+def test_spectrogram_rows(spark, case):
+    folder, rows = case
+    want = []
+    for r in rows:
+        if "energy" not in r:
+            continue
+        for k, (f, e) in enumerate(zip(r["freq"], r["energy"])):
+            want.append({"platform_id": r["platform_id"], "ts": r["ts"], "k": k, "freq": f, "energy": e,
+                         "log_energy": math.log10(e) if e is not None and e > 0 else None})
+    compare(floats.spectrogram_rows(spark, folder), want, ("platform_id", "ts", "k"))
+
+
+def test_float_ct_wide(spark, case, tmp_path):
+    folder, rows = case
+    want = []
+    for r in rows:
+        depths = CT_DEPTHS.get(len(r["watertemp"])) or []
+        row = {"platform_id": r["platform_id"], "ts": r["ts"]}
+        for i in range(3):
+            row[f"ctdepth_{i + 1}"] = half_up(depths[i]) if i < len(depths) else None
+            row[f"watertemp_{i + 1}"] = half_up(r["watertemp"][i]) if i < len(r["watertemp"]) else None
+            row[f"salinity_{i + 1}"] = half_up(r["salinity"][i]) if i < len(r["salinity"]) else None
+        want.append(row)
+    compare(floats.float_ct_wide(spark, folder, out_dir=str(tmp_path)), want, KEY)

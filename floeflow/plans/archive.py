@@ -130,7 +130,7 @@ def l1_archive_export(spark: SparkSession, folder: str, out_dir: str | None = No
     and its attribute table; returns the archive data as written."""
     rows = archive_rows(spark, folder)
     path = output_path(spark, "l1_archive", out_dir)
-    write_parquet(rows, path, partition_by=["platform_id"])
+    write_parquet(rows, path, partition_by=["platform_id"], order_by=["dates"])
     written = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     write_parquet(
         archive_attributes(written, platforms(spark, folder)),

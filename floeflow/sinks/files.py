@@ -12,8 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Overwrite the Parquet table at ``path``, optionally partitioned."""
+def clustered(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned on the output partition columns then ``order_by``,
+    sorted within each task.
+
+    Before a partitioned write this gives each task one contiguous slice of one
+    or two output folders, so the file count stays near the task count (a
+    hash-shuffled input writes up to one file per folder in every task), and a
+    folder with a third of all rows is still written by many tasks, each with
+    its own time span.  The range bounds come from a sample of the input.
+    """
+    keys = [*partition_by, *order_by]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> str:
+    """Overwrite the Parquet table at ``path``, optionally partitioned; with
+    ``order_by``, the rows are first clustered (see ``clustered``)."""
+    if order_by:
+        df = clustered(df, partition_by, order_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -26,12 +45,16 @@ def write_csv(
     path: str,
     partition_by: Sequence[str] = (),
     header: bool = True,
+    order_by: Sequence[str] = (),
 ) -> str:
     """Overwrite CSV files at ``path``; one folder per value of ``partition_by``.
 
     Times are written as ``yyyy-MM-dd HH:mm:ss`` (UTC), the way the exports
-    have always carried them.
+    have always carried them.  With ``order_by``, each file holds one span of
+    rows in that order (see ``clustered``).
     """
+    if order_by:
+        df = clustered(df, partition_by, order_by)
     w = (
         df.write.mode("overwrite")
         .option("header", header)

@@ -508,7 +508,7 @@ def float_track_compile(spark: SparkSession, folder: str, out_dir: str | None =
         .drop("_n")
     )
     path = output_path(spark, "float_tracks", out_dir)
-    write_parquet(track, path, partition_by=["platform_id"])
+    write_parquet(track, path, partition_by=["platform_id"], order_by=["ts"])
     return spark.read.schema(track.schema).parquet(path).select(*track.columns)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import struct
 
 import pytest
@@ -166,3 +167,16 @@ def test_turbulence_and_profiles(spark, scratch_dir):
     assert [r["speed"] for r in velocity] == pytest.approx([(0.01 + 0.04) ** 0.5] * 3, rel=1e-5)
     stress = floats.wind_stress_inertial(spark, scratch_dir).filter(F.minute("ts") == 0).collect()[0]
     assert stress["level"] is not None and stress["ustar"] > 0
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_burst_archive_round_trip(spark, which, request, scratch_dir):
+    folder = request.getfixturevalue(which)
+    written = floats.float_burst_archive(spark, folder, out_dir=scratch_dir)
+    want = floats.accepted(spark, folder).drop("accepted")
+    assert written.columns == want.columns
+    assert written.exceptAll(want).count() == 0
+    assert want.exceptAll(written).count() == 0
+    platforms = {r["platform_id"] for r in want.select("platform_id").distinct().collect()}
+    folders = {n.split("=", 1)[1] for n in os.listdir(os.path.join(scratch_dir, "float_burst_archive")) if "=" in n}
+    assert folders == platforms

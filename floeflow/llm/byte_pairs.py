@@ -13,6 +13,7 @@ however long, encodes whole, and decoding its ids gives back its bytes.
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 import sys
 from functools import partial
@@ -138,6 +139,8 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
     def setup():
         import regex
 
+        gc.disable()  # millions of short-lived strings, no cycles
+
         replay, find = MergeReplay(read_ranks(shared.value)), regex.compile(SPLIT_PATTERN).findall
         known: dict[str, bytes] = {}
 
@@ -161,8 +164,10 @@ def _decode_batches(batches, tokens, ids_col: str):
     vocabulary = {rank: token for token, rank in read_ranks(tokens.value).items()}
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(ids_col))
-        lists = (x.as_py() for x in column)  # one document at a time
-        decoded = [None if ids is None else b"".join(map(vocabulary.__getitem__, ids)) for ids in lists]
+        decoded = [
+            None if ids.values is None else b"".join(map(vocabulary.__getitem__, ids.values.to_numpy().tolist()))
+            for ids in column  # one document at a time
+        ]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"]
         )

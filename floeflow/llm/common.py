@@ -11,6 +11,7 @@ import os
 import sys
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 from pyspark import cloudpickle
@@ -85,3 +86,32 @@ def annotate(
                 yield pa.RecordBatch.from_arrays(columns, names=kept_names + names)
 
     return source.mapInArrow(run, schema)
+
+
+#: Words of 64 slots in the bitmap of ``possibly_in``: one megabyte, whatever the input.
+BITMAP_WORDS = 1 << 17
+
+
+def possibly_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose key may be in the one column of ``ids``.
+
+    A bitmap of hashed ids, of fixed size, lets all true matches pass and few others, so
+    that a join after it does not shuffle the rest."""
+    slot = lambda column: F.pmod(F.xxhash64(column.cast("long")), F.lit(BITMAP_WORDS * 64))
+    slots = ids.select(slot(F.col(ids.columns[0])).alias("slot"))
+    words = slots.groupBy((F.col("slot") / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")
+    )
+    rows = words.toPandas()  # at most BITMAP_WORDS rows
+    bitmap = np.zeros(BITMAP_WORDS, np.int64)
+    bitmap[rows["word"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
+    shared = df.sparkSession.sparkContext.broadcast(bitmap)
+    marked = df.withColumn("__slot", slot(F.col(key)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(batch.num_columns - 1).to_numpy()
+            held = (shared.value[place // 64] >> (place % 64)) & 1 == 1
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(held, pa.bool_()))
+
+    return marked.mapInArrow(keep, df.schema)

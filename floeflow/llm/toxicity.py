@@ -187,8 +187,8 @@ class Landmarks:
     def kernel(self, words: list[bytes]) -> np.ndarray:
         """Kernel values of words (rows) against the landmarks."""
         parts = [np.zeros((0, self.columns.shape[1]), np.float32)]
-        for begin in range(0, len(words), 500):
-            part = words[begin : begin + 500]
+        for begin in range(0, len(words), 200):
+            part = words[begin : begin + 200]
             rows, cols, values = _features(part)
             at = np.minimum(np.searchsorted(self.known, cols), len(self.known) - 1)
             hit = np.flatnonzero(self.known[at] == cols)
@@ -214,8 +214,8 @@ def _squared_hinge(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float)
     active = np.ones(len(y), bool)
     for _ in range(20):
         xa = x[active]
-        xc = xa * cost[active, None]
-        w = np.linalg.solve(xc.T @ xa + ridge * np.eye(x.shape[1]), xc.T @ y[active])
+        xc = xa * cost[active, None].astype(x.dtype)
+        w = np.linalg.solve((xc.T @ xa).astype(float) + ridge * np.eye(x.shape[1]), xc.T @ y[active])
         now = y * (x @ w) < 1
         if (now == active).all() or not now.any():
             break
@@ -253,26 +253,30 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, n_landmarks: int
         calibration, held_labels = texts, y
     else:
         texts, y = [t for t, h in zip(texts, held) if not h], y[~held]
-    bags = [
-        sorted({w for w in symbols([t], codes)[0].tobytes().split(b"\0") if len(w) > 1}) for t in texts
-    ]
-    clean_words = sorted({w for bag, label in zip(bags, y) if not label for w in bag})
-    toxic_bags = [bag for bag, label in zip(bags, y) if label and bag]
-    # first guess: how much oftener toxic documents hold a subsequence than clean ones
-    held = np.zeros((2, TABLE_SIZE))
-    for bag, label in zip(bags, y):
+    # how much oftener toxic documents hold a subsequence than clean ones is a first guess
+    held = np.zeros((2, TABLE_SIZE), np.float32)
+    clean_set: set[bytes] = set()
+    toxic_bags: list[list[bytes]] = []
+    for text, label in zip(texts, y):
+        bag = sorted({w for w in symbols([text], codes)[0].tobytes().split(b"\0") if len(w) > 1})
         if bag:
             held[label, np.unique(_features(bag)[1])] += 1
+            if label:
+                toxic_bags.append(bag)
+            else:
+                clean_set.update(bag)
+    clean_words = sorted(clean_set)
     n = np.bincount(y, minlength=2)
     odds = np.log((held[1] + 0.5) / (n[1] + 1)) - np.log((held[0] + 0.5) / (n[0] + 1))
     weights = np.where(held.sum(0) > 1, odds, 0).astype(np.float32)
 
     def margins(words: list[bytes]) -> np.ndarray:
-        sym = np.frombuffer(b"".join(b"\0" + w for w in words), np.uint8)
-        return word_margins(sym, weights)[0]
+        parts = [words[at : at + 20_000] for at in range(0, len(words), 20_000)]
+        joined = (np.frombuffer(b"".join(b"\0" + w for w in part), np.uint8) for part in parts)
+        return np.concatenate([np.zeros(0, np.float32), *(word_margins(sym, weights)[0] for sym in joined)])
 
     # a word that several toxic documents share and no clean one has is likelier the cause
-    clean_set, shared = set(clean_words), Counter(w for bag in toxic_bags for w in bag)
+    shared = Counter(w for bag in toxic_bags for w in bag)
     for _ in range(rounds):
         positive: set[bytes] = set()
         for bag in toxic_bags:
@@ -294,13 +298,14 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, n_landmarks: int
         values, vectors = np.linalg.eigh((landmarks.columns.T @ landmarks.columns).astype(float))
         keep = values > 1e-4 * values.max()
         root = vectors[:, keep] / np.sqrt(values[keep])
-        x = landmarks.kernel(good + bad) @ root
+        x = landmarks.kernel(good + bad) @ root.astype(np.float32)
         target = np.append(np.ones(len(good)), -np.ones(len(bad)))
         cost = np.where(target > 0, len(bad) / max(1, len(good)) / 4 + 1, 1.0)
-        x = np.column_stack([x, np.ones(len(x))])
+        x = np.column_stack([x, np.ones(len(x), np.float32)])
         solved = _squared_hinge(x, target, cost, 1.0)
         weights = landmarks.fold(root @ solved[:-1])
-    return Model(weights, _logistic(worst_margins(calibration, weights, codes), held_labels))
+    worst = [worst_margins([text], weights, codes) for text in calibration]
+    return Model(weights, _logistic(np.concatenate(worst), held_labels))
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN) -> Model:

@@ -13,7 +13,6 @@ however long, encodes whole, and decoding its ids gives back its bytes.
 from __future__ import annotations
 
 import base64
-import gc
 import heapq
 import sys
 from functools import partial
@@ -139,7 +138,6 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
     def setup():
         import regex
 
-        gc.disable()  # millions of short-lived strings, no cycles
 
         replay, find = MergeReplay(read_ranks(shared.value)), regex.compile(SPLIT_PATTERN).findall
         known: dict[str, bytes] = {}

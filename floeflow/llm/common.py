@@ -7,9 +7,11 @@ so workers need not have this package installed.
 
 from __future__ import annotations
 
+import gc
 import os
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,17 @@ from floeflow.session import checkpoint_root, configure
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Texts are worked on in slices of about so many bytes, which bounds a worker's memory.
+#: Texts are worked on in slices of about so many bytes, which bounds a worker's memory;
+#: so does the number of rows that Spark hands over at once.
 SLICE_BYTES = 8_000_000
+BATCH_ROWS = 2500
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     configure(spark)
     checkpoint_root(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -51,15 +56,31 @@ def beside_text(df: DataFrame, text_col: str, replaced: list[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias("__text"))
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch cut into slices of about ``SLICE_BYTES``."""
-    step = max(1, int(batch.num_rows * SLICE_BYTES / max(1, batch.nbytes)))
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch cut into slices of about ``size`` bytes."""
+    step = max(1, int(batch.num_rows * size / max(1, batch.nbytes)))
     for at in range(0, batch.num_rows, step):
         yield batch.slice(at, step)
 
 
+@contextmanager
+def no_cycles():
+    """Garbage collection off while millions of short-lived strings come and go; what is
+    left is collected at the end, since a worker serves many tasks."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+        gc.collect()
+
+
 def annotate(
-    df: DataFrame, text_col: str, added: str, setup: Callable[[], Callable[[list[str]], dict]]
+    df: DataFrame,
+    text_col: str,
+    added: str,
+    setup: Callable[[], Callable[[list[str]], dict]],
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """``df`` with computed columns appended.
 
@@ -69,21 +90,25 @@ def annotate(
     """
     new = _parse_datatype_string(added)
     names = [f.name for f in new.fields]
-    source = beside_text(df, text_col, names)
-    kept_names = source.columns[:-1]
-    schema = StructType(source.schema.fields[:-1] + new.fields)
+    source = without(df, names)
+    kept_names = source.columns
+    if text_col not in kept_names:
+        source = beside_text(df, text_col, names)
+    at = source.columns.index(text_col if text_col in kept_names else "__text")
+    schema = StructType(source.schema.fields[: len(kept_names)] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = setup()
-        for batch in batches:
-            for part in slices(batch):
-                texts = [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
-                values = compute(texts)
-                columns = [part.column(i) for i in range(len(kept_names))]
-                for name in names:
-                    v = values[name]
-                    columns.append(v if isinstance(v, pa.Array) else pa.array(v))
-                yield pa.RecordBatch.from_arrays(columns, names=kept_names + names)
+        with no_cycles():
+            compute = setup()
+            for batch in batches:
+                for part in slices(batch, size):
+                    values = compute([t or "" for t in part.column(at).to_pylist()])
+                    columns = [part.column(i) for i in range(len(kept_names))]
+                    for name in names:
+                        v = values[name]
+                        columns.append(v if isinstance(v, pa.Array) else pa.array(v))
+                    yield pa.RecordBatch.from_arrays(columns, names=kept_names + names)
+            del compute
 
     return source.mapInArrow(run, schema)
 

@@ -16,7 +16,6 @@ empty table gives no pieces; repeated rows are packed as often as they occur.
 
 from __future__ import annotations
 
-import gc
 import os
 import sys
 import zlib
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from floeflow.llm.common import beside_text, slices, table, tokenizer_file, without
+from floeflow.llm.common import beside_text, no_cycles, slices, table, tokenizer_file, without
 from floeflow.session import reuse
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CAPACITY = 2048
 SEPARATOR = 0
 #: Tokenised words a task remembers; beyond that it starts afresh.
-MAX_REMEMBERED = 800_000
+MAX_REMEMBERED = 500_000
 PIECE_COLUMNS = ["piece", "start", "length", "ids_crc32"]
 #: Rows numbered together when the pieces of one length are counted through.
 RUN_ROWS = 50_000
@@ -114,8 +113,10 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, text_col:
     end = np.array([SEPARATOR], "<u4").tobytes()
 
     def cut(batches):
-        gc.disable()  # millions of short-lived strings, no cycles
-        tokenize = WordTokenizer(shared.value)
+        with no_cycles():
+            yield from _cut(batches, WordTokenizer(shared.value))
+
+    def _cut(batches, tokenize):
         for batch in batches:
             for part in slices(batch):
                 texts = [t or "" for t in part.column(part.num_columns - 1).to_pylist()]

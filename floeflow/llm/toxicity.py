@@ -48,6 +48,8 @@ THRESHOLD = 0.3
 #: Bounds of the training sample, in documents of each label.
 MAX_TOXIC, MAX_CLEAN = 2500, 4000
 WORST = 2
+#: Scoring needs some fifty bytes for each character at work.
+SCORED_BYTES = 1_000_000
 
 
 def _symbol_table() -> np.ndarray:
@@ -323,15 +325,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_clea
     return train([t or "" for t in rows["text"]], [int(v) for v in rows["toxic"]])
 
 
-def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) of each whole text."""
+def score(docs: DataFrame, model: Model, text_col: str = "text", into: str = "score") -> DataFrame:
+    """``docs`` with the score (0 to 1) of each whole text in column ``into``."""
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.scale))
 
     def setup():
         own, codes = Model(*shared.value), _symbol_table()
-        return lambda texts: {"score": own.scores(texts, codes)}
+        return lambda texts: {into: own.scores(texts, codes)}
 
-    return annotate(docs, text_col, "score double", setup)
+    return annotate(docs, text_col, f"`{into}` double", setup, SCORED_BYTES)
 
 
 def is_held_out() -> F.Column:
@@ -353,5 +355,4 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_clean(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, with their own columns."""
-    scored = score(docs.select("*", F.struct("*").alias("__row")), model)
-    return scored.filter(F.col("score") < threshold).select("__row.*")
+    return score(docs, model, into="__score").filter(F.col("__score") < threshold).drop("__score")

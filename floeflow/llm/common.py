@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -117,13 +117,13 @@ def annotate(
 BITMAP_WORDS = 1 << 17
 
 
-def possibly_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose key may be in the one column of ``ids``.
+def _slot(column: Column) -> Column:
+    return F.pmod(F.xxhash64(column.cast("long")), F.lit(BITMAP_WORDS * 64))
 
-    A bitmap of hashed ids, of fixed size, lets all true matches pass and few others, so
-    that a join after it does not shuffle the rest."""
-    slot = lambda column: F.pmod(F.xxhash64(column.cast("long")), F.lit(BITMAP_WORDS * 64))
-    slots = ids.select(slot(F.col(ids.columns[0])).alias("slot"))
+
+def _marked(df: DataFrame, key: str, ids: DataFrame, held: bool) -> DataFrame:
+    """Rows whose key's slot is marked by an id of ``ids`` (``held``), or the others."""
+    slots = ids.select(_slot(F.col(ids.columns[0])).alias("slot"))
     words = slots.groupBy((F.col("slot") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")
     )
@@ -131,12 +131,27 @@ def possibly_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     bitmap = np.zeros(BITMAP_WORDS, np.int64)
     bitmap[rows["word"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
     shared = df.sparkSession.sparkContext.broadcast(bitmap)
-    marked = df.withColumn("__slot", slot(F.col(key)))
+    marked = df.withColumn("__slot", _slot(F.col(key)))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.column(batch.num_columns - 1).to_numpy()
-            held = (shared.value[place // 64] >> (place % 64)) & 1 == 1
-            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(held, pa.bool_()))
+            found = ((shared.value[place // 64] >> (place % 64)) & 1 == 1) == held
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(found, pa.bool_()))
 
     return marked.mapInArrow(keep, df.schema)
+
+
+def possibly_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose key may be in the one column of ``ids``.
+
+    A bitmap of hashed ids, of fixed size, lets all true matches pass and few others, so
+    that a join after it does not shuffle the rest."""
+    return _marked(df, key, ids, True)
+
+
+def not_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose key is not in the one column of ``ids``; only those that
+    the bitmap cannot tell are joined."""
+    unsure = possibly_in(df, key, ids).join(ids.select(F.col(ids.columns[0]).alias(key)).distinct(), key, "left_anti")
+    return _marked(df, key, ids, False).unionByName(unsure.select(*[F.col(f"`{c}`") for c in df.columns]))

@@ -9,8 +9,9 @@ least 0.75.  The result is exact: no link between different texts is missed.
 2. Documents with equal sets are one point.  Points meet in cells: linked documents
    must share a shingle among the first quarter of each set, in an order that puts
    shingles known to be frequent last, so common passages rarely open a cell.
-3. Within large groups of copies it is enough to link each document to a centre of its
-   cell.  These few pairs are checked first and give provisional components.
+3. Within large groups of copies it is enough to link each document to a centre: the
+   least document of most of its cells.  These few pairs are checked first and give
+   provisional components.
 4. Only points of different components still have to be compared.  In every cell a
    packed tree over the points, with the greatest counts of each node, leaves out nodes
    and pairs whose bound is too low; what survives is checked on the whole sets.
@@ -33,7 +34,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floeflow.llm.common import possibly_in, slices, table
+from floeflow.llm.common import not_in, possibly_in, slices, table
 from floeflow.llm.components import components
 from floeflow.session import reuse
 
@@ -233,28 +234,33 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, n long, key1 long, key2 long, prefix array<long>, counts binary"
     points = reuse(docs.mapInArrow(partial(_points, frequent=shared), schema), "points")
     same = ["n", "key1", "key2"]
-    firsts = points.filter("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc"))
-    sets = reuse(
-        points.join(firsts, same).filter("doc_id = doc").dropDuplicates(["doc"]).select("doc", *same, "prefix", "counts"), "sets"
-    )
+    real = points.filter("n > 0 and doc_id is not null")
+    firsts = reuse(real.groupBy(*same).agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")), "sets")
+    copies = real.select("doc_id", *same).join(firsts.filter("copies > 1"), same).filter("doc_id > doc").select("doc_id")
     cell = Window.partitionBy("shingle")
     cells = (
-        sets.select("doc", "n", F.explode("prefix").alias("shingle"))
+        not_in(real.select("doc_id", "prefix"), "doc_id", reuse(copies, "copies"))
+        .select(F.col("doc_id").alias("doc"), F.explode("prefix").alias("shingle"))
         .withColumns({"low": F.min("doc").over(cell), "high": F.max("doc").over(cell)})
         .filter("low < high")
+        .drop("high")
     )
     cells = reuse(cells, "cells")
+    # a document's centre is the least document of most of its cells
+    centres = cells.filter("low < doc").groupBy("doc", "low").count().groupBy("doc").agg(
+        F.max(F.struct("count", (-F.col("low")).alias("minus"))).alias("most")
+    )
+    centred = centres.select((-F.col("most.minus")).alias("a"), F.col("doc").alias("b"))
     texts = docs.filter("doc_id is not null")
-    to = lambda centre: cells.select(F.least("doc", centre).alias("a"), F.greatest("doc", centre).alias("b")).filter("a < b")
-    centred = to("low").union(to("high")).distinct()
+    sets = real.select(F.col("doc_id").alias("doc"), "n", "counts")
     links = reuse(_checked(reuse(_bounded(centred, sets), "pairs"), texts), "links")
     parts = components(links)
-    placed = cells.select("shingle", "doc", "n").join(parts.withColumnRenamed("node", "doc"), "doc", "left")
+    placed = cells.select("shingle", "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc"))
     open_cells = (
         placed.withColumns({"low": F.min("component").over(cell), "high": F.max("component").over(cell)})
         .filter("low < high")
-        .join(sets.select("doc", "counts"), "doc")
+        .join(sets, "doc")
         .select("shingle", "doc", "component", "n", "counts")
         .repartition("shingle")
         .sortWithinPartitions("shingle", "n", "doc")
@@ -276,4 +282,4 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one(docs: DataFrame) -> DataFrame:
     """The documents of ``docs`` without those that have a near duplicate of smaller id."""
     copies = near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(reuse(copies, "copies"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return not_in(docs, "doc_id", reuse(copies, "copies"))

@@ -14,7 +14,10 @@ least 0.75.  The result is exact: no link between different texts is missed.
    provisional components.
 4. Only points of different components still have to be compared.  In every cell a
    packed tree over the points, with the greatest counts of each node, leaves out nodes
-   and pairs whose bound is too low; what survives is checked on the whole sets.
+   and pairs whose bound is too low; what survives is checked.
+
+Checks compare samples of the two sets first; pairs within six standard deviations of
+the limit are decided on the whole sets.
 
 Defined results: null, empty and blank texts have no shingles and link with nothing;
 a text of fewer words than a shingle has one; rows with a null id keep their copies'
@@ -47,6 +50,8 @@ GROUPS = 64
 #: Shingles ordered last because they are frequent; any choice keeps the result exact.
 MAX_FREQUENT = 100_000
 LEAF = 32
+#: Shingles in a sample of a set, and the standard deviations that leave no doubt.
+SAMPLE, DOUBT = 256, 6.0
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -201,29 +206,65 @@ def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(test, "a long, b long")
 
 
-def _checked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs whose whole shingle sets reach the measure."""
+def _sample(found: np.ndarray) -> tuple[int, np.ndarray]:
+    """About ``SAMPLE`` of a set's shingles: those whose last 32 bits are below a power of
+    two, so that the samples of two sets nest.  Also the power's distance from 32."""
+    low = np.sort(found.astype(np.uint32))
+    cut = max(0, int(np.ceil(np.log2(max(1, len(low)) / SAMPLE))))
+    return cut, low[: np.searchsorted(low, np.uint64(1 << (32 - cut)))]
+
+
+def _verdict(a: bytes, cut_a: int, b: bytes, cut_b: int) -> int:
+    """1 or 0 where samples leave no doubt that two sets link or do not, else -1."""
+    x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+    top = np.uint64(1 << (32 - max(cut_a, cut_b)))
+    x, y = x[: np.searchsorted(x, top)], y[: np.searchsorted(y, top)]
+    both = len(np.intersect1d(x, y))
+    either = len(x) + len(y) - both
+    limit = NUMERATOR / DENOMINATOR
+    if abs(both - limit * either) > DOUBT * np.sqrt(limit * (1 - limit) * max(1, either)):
+        return int(both > limit * either)
+    return -1
+
+
+def _with_sets(pairs: DataFrame, docs: DataFrame, sampled: bool) -> DataFrame:
+    """Pairs with the shingles, all or sampled, of both documents."""
     ids = pairs.select(F.col("a").alias("doc")).union(pairs.select("b"))
 
     def sets(batches):
-        for ids, texts in _texts(batches):
-            found = pa.array([shingles(t).tobytes() for t in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([ids, found], names=["doc", "found"])
+        for keys, texts in _texts(batches):
+            found = [_sample(shingles(t)) if sampled else (0, shingles(t)) for t in texts]
+            cuts, own = [c for c, _ in found], [f.tobytes() for _, f in found]
+            yield pa.RecordBatch.from_arrays(
+                [keys, pa.array(cuts, pa.int32()), pa.array(own, pa.binary())], names=["doc", "cut", "found"]
+            )
 
-    found = possibly_in(docs.select("doc_id", "text"), "doc_id", ids).mapInArrow(sets, "doc long, found binary")
+    found = possibly_in(docs.select("doc_id", "text"), "doc_id", ids).mapInArrow(sets, "doc long, cut int, found binary")
+    side = lambda k: found.select(F.col("doc").alias(k), F.col("cut").alias(f"cut_{k}"), F.col("found").alias(f"found_{k}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "found_a", "cut_a", "found_b", "cut_b")
 
-    def test(batches):
-        for batch in batches:
-            for part in slices(batch):
-                a, b, x, y = (part.column(part.schema.get_field_index(c)) for c in ("a", "b", "found_a", "found_b"))
-                keep = []
-                for p, q in zip(x.to_pylist(), y.to_pylist()):
-                    p, q = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
-                    keep.append(bool(_enough(len(p), len(q), len(np.intersect1d(p, q, assume_unique=True)))))
-                yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    side = lambda k: found.select(F.col("doc").alias(k), F.col("found").alias(f"found_{k}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(test, "a long, b long")
+
+def _checked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs that link: by samples of their sets where these decide, else by whole sets."""
+
+    def judge(verdict):
+        def run(batches):
+            for batch in batches:
+                for part in slices(batch):
+                    values = [verdict(*row) for row in zip(*(part.column(i).to_pylist() for i in range(2, 6)))]
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(values, pa.int32())], names=["a", "b", "links"])
+
+        return run
+
+    def exact(a: bytes, _a: int, b: bytes, _b: int) -> int:
+        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        return int(_enough(len(x), len(y), len(np.intersect1d(x, y, assume_unique=True))))
+
+    schema = "a long, b long, links int"
+    first = reuse(_with_sets(pairs, docs, True).mapInArrow(judge(_verdict), schema), "judged")
+    doubtful = first.filter("links < 0").select("a", "b")
+    second = _with_sets(doubtful, docs, False).mapInArrow(judge(exact), schema)
+    return first.filter("links = 1").unionByName(second.filter("links = 1")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Texts are worked on in slices of about so many bytes, which bounds a worker's memory;
 #: so does the number of rows that Spark hands over at once.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 BATCH_ROWS = 2500
 
 
@@ -73,6 +73,7 @@ def no_cycles():
     finally:
         gc.enable()
         gc.collect()
+        pa.default_memory_pool().release_unused()
 
 
 def annotate(

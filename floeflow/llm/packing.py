@@ -38,7 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CAPACITY = 2048
 SEPARATOR = 0
 #: Tokenised words a task remembers; beyond that it starts afresh.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 400_000
 PIECE_COLUMNS = ["piece", "start", "length", "ids_crc32"]
 #: Rows numbered together when the pieces of one length are counted through.
 RUN_ROWS = 50_000

@@ -85,6 +85,8 @@ class MergeReplay:
 
         def file(places: np.ndarray) -> None:
             """Enter places into the index under the ranks of their pairs."""
+            if not len(places):
+                return
             of = rank[places]
             order = np.argsort(of, kind="stable")
             places, of = places[order], of[order]
@@ -121,8 +123,7 @@ class MergeReplay:
             rank[leader] = self._rank(token[leader], token[places])
             touched = np.concatenate([places, leader])
             touched = touched[rank[touched] != NO_RANK]
-            if len(touched):
-                file(np.unique(touched))
+            file(np.unique(touched))
         kept = token != -2
         ids = token[kept].astype("<i4")
         borders = np.flatnonzero(ids == -1)

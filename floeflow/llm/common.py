@@ -7,6 +7,7 @@ so workers need not have this package installed.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import os
 import sys
@@ -74,6 +75,18 @@ def no_cycles():
         gc.enable()
         gc.collect()
         pa.default_memory_pool().release_unused()
+        if sys.platform == "linux":
+            ctypes.CDLL(None).malloc_trim(0)  # idle workers keep freed memory otherwise
+
+
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function over batches that gives its memory back when it ends."""
+
+    def tidied(batches: Iterator) -> Iterator:
+        with no_cycles():
+            yield from run(batches)
+
+    return tidied
 
 
 def annotate(

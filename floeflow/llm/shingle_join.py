@@ -37,7 +37,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floeflow.llm.common import not_in, possibly_in, slices, table
+from floeflow.llm.common import not_in, possibly_in, slices, table, tidy
 from floeflow.llm.components import components
 from floeflow.session import reuse
 
@@ -50,6 +50,8 @@ GROUPS = 64
 #: Shingles ordered last because they are frequent; any choice keeps the result exact.
 MAX_FREQUENT = 100_000
 LEAF = 32
+#: Shingles that a task counts at a time, looking for frequent ones.
+COUNTED_AT_ONCE = 2_000_000
 #: Shingles in a sample of a set, and the standard deviations that leave no doubt.
 SAMPLE, DOUBT = 256, 6.0
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -91,7 +93,7 @@ def _count_frequent(batches, least: int):
         for text in texts:
             pending.append(shingles(text))
             held += len(pending[-1])
-            if held > 8_000_000:
+            if held > COUNTED_AT_ONCE:
                 yield counted()
                 pending, held = [], 0
     if pending:
@@ -100,7 +102,7 @@ def _count_frequent(batches, least: int):
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """The most frequent shingles over all documents, at most ``MAX_FREQUENT``, sorted."""
-    counts = docs.mapInArrow(partial(_count_frequent, least=8), "shingle long, n long")
+    counts = docs.mapInArrow(tidy(partial(_count_frequent, least=8)), "shingle long, n long")
     top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT)
     return np.sort(top.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -239,7 +241,7 @@ def _with_sets(pairs: DataFrame, docs: DataFrame, sampled: bool) -> DataFrame:
                 [keys, pa.array(cuts, pa.int32()), pa.array(own, pa.binary())], names=["doc", "cut", "found"]
             )
 
-    found = possibly_in(docs.select("doc_id", "text"), "doc_id", ids).mapInArrow(sets, "doc long, cut int, found binary")
+    found = possibly_in(docs.select("doc_id", "text"), "doc_id", ids).mapInArrow(tidy(sets), "doc long, cut int, found binary")
     side = lambda k: found.select(F.col("doc").alias(k), F.col("cut").alias(f"cut_{k}"), F.col("found").alias(f"found_{k}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "found_a", "cut_a", "found_b", "cut_b")
 
@@ -273,7 +275,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
     schema = "doc_id long, n long, key1 long, key2 long, prefix array<long>, counts binary"
-    points = reuse(docs.mapInArrow(partial(_points, frequent=shared), schema), "points")
+    points = reuse(docs.mapInArrow(tidy(partial(_points, frequent=shared)), schema), "points")
     same = ["n", "key1", "key2"]
     real = points.filter("n > 0 and doc_id is not null")
     firsts = reuse(real.groupBy(*same).agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")), "sets")
@@ -306,7 +308,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .repartition("shingle")
         .sortWithinPartitions("shingle", "n", "doc")
     )
-    rest = reuse(open_cells.mapInArrow(_cell_pairs, "a long, b long").distinct(), "pairs")
+    rest = reuse(open_cells.mapInArrow(tidy(_cell_pairs), "a long, b long").distinct(), "pairs")
     links = links.unionByName(_checked(rest, texts))
     found = components(links).withColumnRenamed("node", "doc")
     by_set = firsts.join(found, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component"))

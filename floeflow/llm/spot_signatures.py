@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from floeflow.llm.common import slices, table
+from floeflow.llm.common import slices, table, tidy
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -165,7 +165,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(ids, id_type), *values], names=schema.names)
 
-    return ordered.select("id", "text", "guest", "range").mapInArrow(compare, schema)
+    return ordered.select("id", "text", "guest", "range").mapInArrow(tidy(compare), schema)
 
 
 def _row(text: str, found: np.ndarray, following: str, next_found: np.ndarray) -> tuple:

@@ -49,12 +49,12 @@ def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
         F.col("platform_id"),
         F.col("ts").alias("dates"),
         (seconds_between("ts", F.lit(EPOCH_1950).cast("timestamp")) / 86400.0)
-        .alias("time", metadata=_meta("time of drifting buoy measurement", "days since 1950-01-01")),
+        .alias("time", metadata=_meta("report time of the buoy", "days since 1950-01-01")),
         filled(F.col("latitude")).alias(
-            "latitude", metadata=_meta("latitude of drifting buoy measurement", "degrees_north")
+            "latitude", metadata=_meta("buoy position, degrees north", "degrees_north")
         ),
         filled(wrap_longitude("longitude")).alias(
-            "longitude", metadata=_meta("longitude of drifting buoy measurement", "degrees_east")
+            "longitude", metadata=_meta("buoy position, degrees east, -180 to 180", "degrees_east")
         ),
     ]
     # Temperature variables T0.. and salinity S0.. follow the depth-list position

@@ -7,7 +7,9 @@ tables and lineage checkpoints go under the folder the cluster names in
 
 from __future__ import annotations
 
+import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -38,12 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     ``spark.checkpoint.dir`` when set; else the folder already registered with
-    ``SparkContext.setCheckpointDir``; else a folder under the SQL warehouse
-    (the catalog's shared location), registered so that ``DataFrame.checkpoint``
-    works.
+    ``SparkContext.setCheckpointDir``; else, on a local master only, a folder under
+    the SQL warehouse, registered so that ``DataFrame.checkpoint`` works.  On a
+    cluster each worker would write to its own disk there, so a folder must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
@@ -79,10 +83,39 @@ def reuse(df, name: str = "intermediate"):
 
     For intermediates that several branches of a job read (parsed replies,
     decoded messages), so that none of them recomputes them, and a lost
-    executor costs a re-read, not a re-parse.  One columnar pass, unlike an RDD
+    executor costs a re-read, not a re-parse.  The folder goes when the session's
+    process ends.  One columnar pass, unlike an RDD
     checkpoint, which computes its input twice unless cached.
     """
     spark = df.sparkSession
     path = run_scoped_path(spark, name)
     df.write.parquet(path)
+    hadoop_path, fs = _hadoop(spark, path)
+    fs.deleteOnExit(hadoop_path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The path and its file system as Hadoop objects."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+class PathState(NamedTuple):
+    is_file: bool
+    version: str  # changes when a file is replaced
+
+
+def path_state(spark: SparkSession, path: str) -> PathState | None:
+    """What stands at ``path`` (None: nothing), without listing its files."""
+    hadoop_path, fs = _hadoop(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    status = fs.getFileStatus(hadoop_path)
+    return PathState(status.isFile(), f"{status.getModificationTime()}-{status.getLen()}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just written."""
+    hadoop_path, fs = _hadoop(spark, path)
+    fs.delete(hadoop_path, True)

@@ -11,7 +11,7 @@ least 0.75.  The result is exact: no link between different texts is missed.
    shingles known to be frequent last, so common passages rarely open a cell.
 3. Within large groups of copies it is enough to link each document to a centre: the
    least document of most of its cells.  These few pairs are checked first and give
-   provisional components.
+   provisional components; documents still apart then try two more members.
 4. Only points of different components still have to be compared.  In every cell a
    packed tree over the points, with the greatest counts of each node, leaves out nodes
    and pairs whose bound is too low; what survives is checked.
@@ -54,6 +54,8 @@ LEAF = 32
 COUNTED_AT_ONCE = 2_000_000
 #: Shingles in a sample of a set, and the standard deviations that leave no doubt.
 SAMPLE, DOUBT = 256, 6.0
+#: Further centres that documents try before the rest is compared.
+TURNS = 2
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -269,6 +271,13 @@ def _checked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return first.filter("links = 1").unionByName(second.filter("links = 1")).select("a", "b")
 
 
+def _placed(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """Cells' documents with their components under the links known so far."""
+    known = components(links).withColumnRenamed("node", "doc")
+    found = cells.select("shingle", "doc").join(known, "doc", "left")
+    return reuse(found.withColumn("component", F.coalesce("component", "doc")), "placed")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (least id reachable over links) of every row
     of ``docs``, which has columns doc_id and text."""
@@ -297,9 +306,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.filter("doc_id is not null")
     sets = real.select(F.col("doc_id").alias("doc"), "n", "counts")
     links = reuse(_checked(reuse(_bounded(centred, sets), "pairs"), texts), "links")
-    parts = components(links)
-    placed = cells.select("shingle", "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc"))
+    for turn in range(TURNS):
+        # documents still apart from the least component of their cells try another member of it
+        member = F.struct("component", F.xxhash64("doc", F.lit(turn)).alias("drawn"), "doc")
+        tried = (
+            _placed(cells, links)
+            .withColumn("low", F.min(member).over(cell))
+            .filter("low.component < component")
+            .groupBy("doc")
+            .agg(F.min("low").alias("low"))
+            .select(F.least("low.doc", "doc").alias("a"), F.greatest("low.doc", "doc").alias("b"))
+        )
+        links = reuse(links.unionByName(_checked(reuse(_bounded(tried, sets), "pairs"), texts)), "links")
+    placed = _placed(cells, links)
     open_cells = (
         placed.withColumns({"low": F.min("component").over(cell), "high": F.max("component").over(cell)})
         .filter("low < high")

@@ -65,13 +65,26 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {"": b""}
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A word of Latin letters in lower case and its closing marks; any other word whole."""
-        letters = word.rstrip(".,;:!?")
-        if letters.isalpha() and max(letters) < "\u0130":
-            return letters.lower(), word[len(letters) :]
-        return word, ""
+    def _add(self, new: set[str]) -> None:
+        """Remember the ids of new words: a word of Latin letters by its lower case and
+        its closing marks, any other word whole."""
+        parts, letters, others, pairs = self.parts, set(), set(), []
+        for word in new:
+            stem = word.rstrip(".,;:!?")
+            if stem.isalpha() and (stem.isascii() or max(stem) < "\u0130"):
+                marks, stem = word[len(stem) :], stem.lower()
+                if stem not in parts:
+                    letters.add(stem)
+                if marks not in parts:
+                    others.add(marks)
+                pairs.append((word, stem, marks))
+            else:
+                others.add(word)
+                pairs.append((word, word, ""))
+        self._tokenize_letters(list(letters))
+        self._tokenize_others([p for p in others if p not in parts])
+        for word, stem, marks in pairs:
+            self.words[word] = parts[stem] + parts[marks] if marks else parts[stem]
 
     def _tokenize_letters(self, texts: list[str]) -> None:
         """Words of letters only, many in one text: each ends with a closing token."""
@@ -94,12 +107,8 @@ class WordTokenizer:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > MAX_REMEMBERED:
             self._forget()
-        words, parts = self.words, self.parts
-        new = {w: self._parts(w) for w in set().union(*split).difference(words)}
-        unseen = {p for pair in new.values() for p in pair}.difference(parts)
-        self._tokenize_letters([p for p in unseen if p.isalpha() and max(p) < "\u0130"])
-        self._tokenize_others([p for p in unseen if p not in parts])
-        words.update((w, parts[a] + parts[b]) for w, (a, b) in new.items())
+        words = self.words
+        self._add(set().union(*split).difference(words))
         return [b"".join(map(words.__getitem__, own)) for own in split]
 
 

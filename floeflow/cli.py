@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from floeflow.plans import archive, buoys, fields, floats, gliders, status
+from floeflow.plans import archive, buoys, fields, floats, gliders, status, waves
 from floeflow.streaming import jobs as streams
 
 JOBS = {
@@ -78,6 +78,9 @@ JOBS = {
     "glider_obs_build": gliders.glider_obs_build,
     "time_range_trim": gliders.time_range_trim,
     "glider_latest_positions": gliders.glider_latest_positions,
+    "float_burst_waves": waves.float_burst_waves,
+    "float_compact_records": waves.float_compact_records,
+    "glider_wave_records": waves.glider_wave_records,
     "ice_field_maximum": fields.ice_field_maximum,
     "ice_concentration_points": fields.ice_concentration_points,
     "sst_points": fields.sst_points,

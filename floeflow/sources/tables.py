@@ -21,6 +21,8 @@ RAW_TABLES = (
     "granule_catalog",
     "fleet_catalog",
     "ship_fixes",
+    "newer_float_messages",
+    "glider_wave_reports",
 )
 
 

@@ -44,6 +44,25 @@ class Kind:
     context: str
 
 
+#: Characters of a bank account number, without spaces, by the country that leads it.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers of their country's length, so that words after one stay outside;
+    those of other countries go on as far as their characters do, or up to a known start."""
+    known = [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_LENGTHS.items()]
+    start = rf"(?:{'|'.join(ACCOUNT_LENGTHS.values()).replace(' ', '|')})[0-9]{{2}}"
+    other = rf"(?!{start})[A-Z]{{2}}[0-9]{{2}}(?:(?! {start}) ?[A-Z0-9]){{11,30}}+"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 MAIL_CHARS = "A-Za-z0-9._%+-"
 FIRM = (
     Kind("email", rf"(?:\G|(?<![{MAIL_CHARS}]))[{MAIL_CHARS}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9, "mail|contact|write"),
@@ -52,7 +71,7 @@ FIRM = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.7, "phone|call|tel|mobile|fax"),
 )
 WEAK = (
-    Kind("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", 0.7, "iban|account|bank|konto"),
+    Kind("account", _account_pattern(), "", 0.7, "iban|account|bank|konto"),
     Kind("local_phone", r"(?<![0-9+] ?)\(?[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{4}(?![0-9])", "-", 0.4, "phone|call|tel|mobile|fax"),
 )
 ADDRESS_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"

@@ -35,7 +35,7 @@ class Kind:
 
     The patterns start only where a run of their characters starts and never give back
     what they took, so a text is scanned in time proportional to its length.
-    ``needs`` is a cheap test that any text with a match passes."""
+    ``needs`` is a cheaper pattern that stands in every match."""
 
     name: str
     pattern: str
@@ -66,13 +66,13 @@ def _account_pattern() -> str:
 MAIL_CHARS = "A-Za-z0-9._%+-"
 FIRM = (
     Kind("email", rf"(?:\G|(?<![{MAIL_CHARS}]))[{MAIL_CHARS}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9, "mail|contact|write"),
-    Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}", ".", 0.7, r"\bip\b|address|host|server"),
-    Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", "", 0.7, "card|visa|payment|credit"),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.7, "phone|call|tel|mobile|fax"),
+    Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", 0.7, r"\bip\b|address|host|server"),
+    Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", "[0-9][ -]?[0-9]", 0.7, "card|visa|payment|credit"),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.7, "phone|call|tel|mobile|fax"),
 )
 WEAK = (
-    Kind("account", _account_pattern(), "", 0.7, "iban|account|bank|konto"),
-    Kind("local_phone", r"(?<![0-9+] ?)\(?[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{4}(?![0-9])", "-", 0.4, "phone|call|tel|mobile|fax"),
+    Kind("account", _account_pattern(), "[A-Z]{2}[0-9]{2}", 0.7, "iban|account|bank|konto"),
+    Kind("local_phone", r"(?<![0-9+] ?)\(?[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{4}(?![0-9])", "[0-9]{3}", 0.4, "phone|call|tel|mobile|fax"),
 )
 ADDRESS_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -126,8 +126,7 @@ def _spans(text: Column, kind: Kind) -> Column:
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("found"))
     found = F.aggregate(parts, start, step, lambda state: state["found"])
-    likely = text.contains(kind.needs) if kind.needs else text.rlike("[0-9]{2}")
-    return F.when(likely & text.rlike(kind.pattern), found).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(kind.needs) & text.rlike(kind.pattern), found).otherwise(F.array().cast(SPAN))
 
 
 def find(docs: DataFrame, text_col: str = "text") -> DataFrame:

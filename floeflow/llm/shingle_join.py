@@ -14,7 +14,8 @@ least 0.75.  The result is exact: no link between different texts is missed.
    provisional components.
 4. Only points of different components still have to be compared.  In every cell a
    packed tree over the points, with the greatest counts of each node, leaves out nodes
-   and pairs whose bound is too low; what survives is checked.
+   and pairs whose bound is too low; what survives is checked.  Large cells are cut into
+   blocks, and each pair of blocks is compared on its own.
 
 Checks compare samples of the two sets first; pairs within six standard deviations of
 the limit are decided on the whole sets.
@@ -28,6 +29,7 @@ from __future__ import annotations
 
 import sys
 import zlib
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -50,6 +52,10 @@ GROUPS = 64
 #: Shingles ordered last because they are frequent; any choice keeps the result exact.
 MAX_FREQUENT = 100_000
 LEAF = 32
+#: Points of a cell that make a block, about.
+BLOCK = 4096
+#: Leaves compared with one leaf at a time, and surviving pairs handed on at a time.
+LEAVES_AT_ONCE, PAIRS_AT_ONCE = 64, 200_000
 #: Shingles that a task counts at a time, looking for frequent ones.
 COUNTED_AT_ONCE = 2_000_000
 #: Shingles in a sample of a set, and the standard deviations that leave no doubt.
@@ -135,62 +141,99 @@ def _enough(a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return DENOMINATOR * shared >= NUMERATOR * (a + b - shared)
 
 
-def _leaf_pairs(sizes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _leaf_pairs(sizes: np.ndarray, counts: np.ndarray, component: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of points of one cell whose bound reaches the measure, through a packed
     tree: leaves of points alike in size and leading counts, above them their greatest
-    counts and least sizes."""
-    order = np.lexsort((counts[:, 1], counts[:, 0], sizes // 16))
+    counts and least sizes.  Large components and blocks have leaves of their own, which
+    are not compared with each other."""
+    _, group, members = np.unique(component, return_inverse=True, return_counts=True)
+    group = np.where(members[group] >= LEAF, group, -1)
+    order = np.lexsort((counts[:, 1], counts[:, 0], sizes // 16, group, block))
     firsts = np.arange(0, len(order), LEAF)
     top = np.maximum.reduceat(counts[order], firsts, axis=0)
     least = np.minimum.reduceat(sizes[order], firsts)
-    found = []
+    pure = []
+    for kind in (group, block):
+        low, high = np.minimum.reduceat(kind[order], firsts), np.maximum.reduceat(kind[order], firsts)
+        pure.append(np.where(low == high, low, -1))
     for i, first in enumerate(firsts):
         own = order[first : first + LEAF]
-        shared = np.minimum(top[i], top[i:]).sum(axis=1)
-        for j in np.flatnonzero(_enough(least[i], least[i:], shared)) + i:
-            other = order[firsts[j] : firsts[j] + LEAF]
-            a, b = np.repeat(own, len(other)), np.tile(other, len(own))
-            if i == j:
-                a, b = a[a < b], b[a < b]
-            found.append((a, b))
-    return found
+        open_ = _enough(least[i], least[i:], np.minimum(top[i], top[i:]).sum(axis=1))
+        for kind in pure:
+            open_ &= (kind[i:] != kind[i]) | (kind[i] < 0)
+        found = np.flatnonzero(open_) + i
+        for at in range(0, len(found), LEAVES_AT_ONCE):
+            places = (found[at : at + LEAVES_AT_ONCE, None] * LEAF + np.arange(LEAF)).ravel()
+            places = places[places < len(order)]
+            a, b = np.repeat(np.arange(first, first + len(own)), len(places)), np.tile(places, len(own))
+            yield order[a[a < b]], order[b[a < b]]
 
 
 def _cell_pairs(batches):
-    """Candidate pairs of different components within cells; rows come sorted by cell."""
+    """Candidate pairs of different components within cells; rows come sorted by cell.
+    Rows with a block are compared with those of another block only."""
 
     def pairs(rows: pa.Table):
-        cell, doc, component, size = (rows.column(c).to_numpy() for c in ("shingle", "doc", "component", "n"))
+        cell, doc, component, size, block = (rows.column(c).to_numpy() for c in ("cell", "doc", "component", "n", "block"))
         counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
         starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
         lengths = np.diff(np.append(starts, len(cell)))
         small = np.repeat(lengths <= LEAF, lengths)
-        proposed = [(at := np.flatnonzero(small[:-k] & (cell[:-k] == cell[k:])), at + k) for k in range(1, min(LEAF, len(cell)))]
-        for start, length in zip(starts[lengths > LEAF], lengths[lengths > LEAF]):
-            own = slice(start, start + length)
-            proposed += [(a + start, b + start) for a, b in _leaf_pairs(size[own], counts[own])]
-        out = []
-        for a, b in proposed:
-            apart = component[a] != component[b]
+
+        def proposed():
+            for k in range(1, min(LEAF, len(cell))):
+                at = np.flatnonzero(small[:-k] & (cell[:-k] == cell[k:]))
+                yield at, at + k
+            for start, length in zip(starts[lengths > LEAF], lengths[lengths > LEAF]):
+                own = slice(start, start + length)
+                for a, b in _leaf_pairs(size[own], counts[own], component[own], block[own]):
+                    yield a + start, b + start
+
+        def handed_on():
+            both = np.unique(np.sort(np.concatenate(out, axis=1), axis=0), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["a", "b"])
+
+        out, held = [], 0
+        for a, b in proposed():
+            apart = (component[a] != component[b]) & ((block[a] != block[b]) | (block[a] < 0))
             a, b = a[apart], b[apart]
             for at in range(0, len(a), 50_000):
                 x, y = a[at : at + 50_000], b[at : at + 50_000]
                 fits = _enough(size[x], size[y], np.minimum(counts[x], counts[y]).sum(axis=1))
                 out.append(np.stack([doc[x[fits]], doc[y[fits]]]))
-        both = np.unique(np.sort(np.concatenate([np.zeros((2, 0), np.int64), *out], axis=1), axis=0), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["a", "b"])
+                held += out[-1].shape[1]
+                if held > PAIRS_AT_ONCE:
+                    yield handed_on()
+                    out, held = [], 0
+        if held:
+            yield handed_on()
 
     held = None
     for batch in batches:
         now = pa.Table.from_batches([batch])
         held = now if held is None else pa.concat_tables([held, now])
-        cells = held.column("shingle").to_numpy()
+        cells = held.column("cell").to_numpy()
         whole = int(np.searchsorted(cells, cells[-1])) if len(cells) else 0  # the last cell may go on
         if whole:
-            yield pairs(held.slice(0, whole))
+            yield from pairs(held.slice(0, whole))
             held = held.slice(whole)
     if held is not None and held.num_rows:
-        yield pairs(held)
+        yield from pairs(held)
+
+
+def _dealt(cells: DataFrame) -> DataFrame:
+    """Cells (shingle, members and their points) with those of more than ``BLOCK`` members
+    cut into blocks: a cell of its own for each pair of blocks, and for each block."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    cut = cells.withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("doc"), blocks).cast("int")})
+    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    alone = F.col("own") == F.col("other")
+    return met.select(
+        F.when(F.col("blocks") == 1, F.col("shingle")).otherwise(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other"))).alias("cell"),
+        F.when(alone, -1).otherwise(F.col("own")).alias("block"),
+        "doc",
+        "component",
+    )
 
 
 def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -300,13 +343,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = components(links)
     placed = cells.select("shingle", "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc"))
+    met = placed.withColumns({"low": F.min("component").over(cell), "high": F.max("component").over(cell), "members": F.count("*").over(cell)})
     open_cells = (
-        placed.withColumns({"low": F.min("component").over(cell), "high": F.max("component").over(cell)})
-        .filter("low < high")
+        _dealt(met.filter("low < high"))
         .join(sets, "doc")
-        .select("shingle", "doc", "component", "n", "counts")
-        .repartition("shingle")
-        .sortWithinPartitions("shingle", "n", "doc")
+        .select("cell", "block", "doc", "component", "n", "counts")
+        .repartition("cell")
+        .sortWithinPartitions("cell", "n", "doc")
     )
     rest = reuse(open_cells.mapInArrow(tidy(_cell_pairs), "a long, b long").distinct(), "pairs")
     links = links.unionByName(_checked(rest, texts))

@@ -36,7 +36,7 @@ import numpy as np
 import pyarrow as pa
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floeflow.llm.common import not_in, possibly_in, slices, table, tidy
@@ -115,7 +115,8 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 def _points(batches, frequent):
     rare_first = frequent.value
-    for ids, texts in _texts(batches):
+    for part in (part for batch in batches for part in slices(batch)):
+        texts = [t or "" for t in part.column(1).to_pylist()]
         rows = []
         for text in texts:
             found = shingles(text)
@@ -131,8 +132,8 @@ def _points(batches, frequent):
             rows.append((n, (zlib.crc32(whole) << 32 | zlib.adler32(whole[::-1])) - 2**63 if n else None, int((found * FACTORS[2]).sum().view(np.int64)) if n else None, ordered[:first].view(np.int64), counts.astype("<u4").tobytes()))
         n, one, two, prefix, counts = zip(*rows)
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-            names=["doc_id", "n", "key1", "key2", "prefix", "counts"],
+            [part.column(0), part.column(2), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
+            names=["doc_id", "row_key", "n", "key1", "key2", "prefix", "counts"],
         )
 
 
@@ -312,13 +313,23 @@ def _checked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return first.filter("links = 1").unionByName(second.filter("links = 1")).select("a", "b")
 
 
+def _row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (least id reachable over links) of every row
     of ``docs``, which has columns doc_id and text."""
+    return _grouped(docs).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, row_key (of id and text), n, key1 and key2 (which stand for the set of
+    shingles) and component_id of every row."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
-    schema = "doc_id long, n long, key1 long, key2 long, prefix array<long>, counts binary"
-    points = reuse(docs.mapInArrow(tidy(partial(_points, frequent=shared)), schema), "points")
+    schema = "doc_id long, row_key long, n long, key1 long, key2 long, prefix array<long>, counts binary"
+    points = reuse(docs.withColumn("row_key", _row_key()).mapInArrow(tidy(partial(_points, frequent=shared)), schema), "points")
     same = ["n", "key1", "key2"]
     real = points.filter("n > 0 and doc_id is not null")
     firsts = reuse(real.groupBy(*same).agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")), "sets")
@@ -355,8 +366,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = links.unionByName(_checked(rest, texts))
     found = components(links).withColumnRenamed("node", "doc")
     by_set = firsts.join(found, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component"))
-    return points.select("doc_id", *same).join(by_set, same, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+    return points.select("doc_id", "row_key", *same).join(by_set, same, "left").select(
+        "doc_id", "row_key", *same, F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
@@ -366,6 +377,20 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The documents of ``docs`` without those that have a near duplicate of smaller id."""
-    copies = near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
-    return not_in(docs, "doc_id", reuse(copies, "copies"))
+    """One row of each group of near duplicates in ``docs``: one with the least id.
+
+    Rows without an id go when their group has a row with one.  Of rows with the same id,
+    or none, and the same shingles one stays; texts without shingles all stay."""
+    rows = reuse(_grouped(docs).filter("n > 0"), "groups")
+    later = F.coalesce(F.col("component_id") < F.col("doc_id"), F.col("component_id").isNotNull() & F.col("doc_id").isNull())
+    same = ["doc_id", "n", "key1", "key2"]
+    texts = rows.filter(~later).groupBy(*same, "row_key").agg(F.count("*").alias("copies"))
+    first = texts.groupBy(*same).agg(F.min(F.struct("row_key", "copies")).alias("first"), F.count("*").alias("texts"))
+    again = reuse(first.filter("texts > 1 or first.copies > 1"), "repeated")
+    repeated = texts.alias("t").join(again.alias("a"), [F.col(f"t.{c}").eqNullSafe(F.col(f"a.{c}")) for c in same], "left_semi")
+    out = reuse(rows.filter(later).select("row_key").union(repeated.select("row_key")).distinct(), "copies")
+    keyed = docs.withColumn("__row", _row_key())
+    kept = again.select(F.col("first.row_key").alias("__row"))
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    single = possibly_in(keyed, "__row", kept).join(kept, "__row", "left_semi").groupBy("__row").agg(F.first(F.struct(*names)).alias("__one"))
+    return not_in(keyed, "__row", out).drop("__row").unionByName(single.select("__one.*"))

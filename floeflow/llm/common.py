@@ -18,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from floeflow.session import checkpoint_root, configure
+from floeflow.session import checkpoint_root, configure, reuse
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -169,3 +169,25 @@ def not_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     the bitmap cannot tell are joined."""
     unsure = possibly_in(df, key, ids).join(ids.select(F.col(ids.columns[0]).alias(key)).distinct(), key, "left_anti")
     return _marked(df, key, ids, False).unionByName(unsure.select(*[F.col(f"`{c}`") for c in df.columns]))
+
+
+def numbered(df: DataFrame, group: Column, order: list[str], name: str = "numbered") -> DataFrame:
+    """A written table of ``df`` with ``tree`` (the value of ``group``), ``place`` (each row's number from 0
+    within its group, by ``order``, nulls first) and ``n`` (rows of the group).
+
+    Rows are sorted by range and counted by task, so a group may span many tasks.  ``df``
+    is read twice and should be a written table."""
+    keys = [F.asc_nulls_first(c) for c in ["tree", *order]]
+    ranged = df.withColumn("tree", group).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    kept = reuse(ranged.withColumn("__at", F.monotonically_increasing_id()), name)
+    task = F.shiftrightunsigned("__at", 33)
+    counts = kept.groupBy(F.col("tree").alias("__tree"), task.alias("__task")).agg(
+        F.min("__at").alias("__first"), F.count("*").alias("__rows")
+    )
+    own = Window.partitionBy("__tree")
+    before = F.sum("__rows").over(own.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.withColumns({"__before": F.coalesce(before, F.lit(0)), "n": F.sum("__rows").over(own)})
+    joined = kept.join(counts, F.col("tree").eqNullSafe(F.col("__tree")) & (task == F.col("__task")))
+    place = F.col("__at") - F.col("__first") + F.col("__before")
+    found = joined.withColumn("place", place)
+    return reuse(found.drop("__at", "__tree", "__task", "__first", "__rows", "__before"), name)

@@ -56,6 +56,14 @@ def train(points: np.ndarray, size: int, rounds: int = 8) -> np.ndarray:
     return words
 
 
+def units(vectors: pd.Series) -> np.ndarray:
+    """The vectors at length 1, in double precision.  They are first divided by their greatest
+    component, so that squares neither vanish nor overflow."""
+    points = np.stack(vectors.to_numpy()).astype(np.float64)
+    points /= np.abs(points).max(axis=1)[:, None]
+    return points / np.linalg.norm(points, axis=1)[:, None]
+
+
 def _distances(points: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Squared distances, up to rounding."""
     return (points**2).sum(axis=1)[:, None] - 2 * points @ words.T + (words**2).sum(axis=1)
@@ -123,8 +131,7 @@ def _compare(key, visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame
     out = []
     if len(visitors) and len(members):
         a, b = visitors["id"].to_numpy(), members["id"].to_numpy()
-        unit = lambda df: np.stack(df["unit"].to_numpy()).astype(np.float64)
-        linked = unit(visitors) @ unit(members).T >= SIMILARITY
+        linked = units(visitors["vector"]) @ units(members["vector"]).T >= SIMILARITY
         home, visited = visitors["home"].to_numpy(), np.stack(members["cells"].to_numpy())
         same = home == members["home"].to_numpy()[0]
         linked &= (a[:, None] < b[None]) | ~same[:, None]
@@ -148,11 +155,11 @@ def _links(own: DataFrame, index: MultiIndex) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def visited(column: pd.Series) -> pd.Series:
-        return pd.Series(list(shared.value.cells(np.stack(column.to_numpy()), shared.value.visits).astype(np.int32)))
+        return pd.Series(list(shared.value.cells(units(column), shared.value.visits).astype(np.int32)))
 
-    placed = own.withColumn("cells", visited("unit")).withColumn("home", F.col("cells")[0])
-    placed = reuse(placed.select("id", "copies", "unit", "cells", "home"), "vectors")
-    visits = placed.select("id", "copies", "unit", "home", F.explode("cells").alias("cell"))
+    placed = own.withColumn("cells", visited("vector")).withColumn("home", F.col("cells")[0])
+    placed = reuse(placed.select("id", "copies", "vector", "cells", "home"), "vectors")
+    visits = placed.select("id", "copies", "vector", "home", F.explode("cells").alias("cell"))
     blocks = lambda df, by, name: df.groupBy(F.col(by).alias("cell")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     cut = reuse(blocks(placed, "home", "blocks").join(blocks(visits, "cell", "parts"), "cell"), "cells")
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -161,7 +168,7 @@ def _links(own: DataFrame, index: MultiIndex) -> DataFrame:
     members = members.withColumns({"block": dealt("blocks"), "part": numbers("parts")}).drop("blocks", "parts")
     visitors = visits.join(cut, "cell").withColumns({"part": dealt("parts"), "block": numbers("blocks")})
     keys = ["cell", "block", "part"]
-    columns = ["id", "copies", "unit", "home"]
+    columns = ["id", "copies", "vector", "home"]
     visitors = visitors.select(*[F.col(k).alias(f"to_{k}") for k in keys], *[F.col(c).alias(c) for c in columns])
     met = visitors.groupBy(*[f"to_{k}" for k in keys]).cogroup(members.groupBy(*keys))
     return met.applyInPandas(_compare, "id long, low long, n long")
@@ -175,29 +182,24 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").filter("vec_id is not null")
     rows = rows.withColumn("size", F.when(usable(F.col("embedding")), F.size("embedding")))
     size = rows.filter("size > 1").groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    rows = rows.withColumn("embedding", F.when(F.col("size") == (size["size"] if size else 0), F.col("embedding").cast("array<double>")))
-    # Scaled by the greatest component first, so that squares neither vanish nor overflow.
-    top = F.array_max(F.transform("embedding", F.abs))
-    scaled = F.transform("embedding", lambda x: x / top)
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    unit = rows.withColumn("scaled", scaled).withColumn("unit", F.transform("scaled", lambda x: x / norm))
-    rows = reuse(unit.select("vec_id", "unit"), "units")
-    different = rows.filter("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    vector = F.when(F.col("size") == (size["size"] if size else 0), F.col("embedding")).alias("vector")
+    rows = rows.select("vec_id", vector)
+    different = rows.filter("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     different = reuse(different, "different-vectors")
     n = different.count()
     codewords = min(MOST_CODEWORDS, max(1, int(np.sqrt(n / CELL))))
-    sample = different.orderBy(F.xxhash64("id")).limit(SAMPLE * codewords + 1000).toPandas()["unit"]
+    sample = different.orderBy(F.xxhash64("id")).limit(SAMPLE * codewords + 1000).toPandas()["vector"]
     alone = F.struct(F.lit(0).cast("long").alias("n"), F.col("vec_id").alias("component"))
     if not n:
         found = rows.withColumn("found", alone)
     else:
-        met = reuse(_links(different, MultiIndex(np.stack(sample.to_numpy()), codewords)), "vector-links")
+        met = reuse(_links(different, MultiIndex(units(sample), codewords)), "vector-links")
         groups = components(met.select(F.col("id").alias("a"), F.col("low").alias("b")))
         linked = met.groupBy("id").agg(F.sum("n").alias("n")).join(groups.withColumnRenamed("node", "id"), "id")
         copied = different.join(linked, "id", "left").filter("copies > 1 or n is not null")
         links = (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n")
-        copied = copied.select("unit", F.struct(links, F.coalesce("component", "id").alias("component")).alias("found"))
-        found = rows.join(copied, "unit", "left").withColumn("found", F.coalesce("found", alone))
+        copied = copied.select("vector", F.struct(links, F.coalesce("component", "id").alias("component")).alias("found"))
+        found = rows.join(copied, "vector", "left").withColumn("found", F.coalesce("found", alone))
     return found.select(
         "vec_id",
         F.col("found.n").alias("n_links"),

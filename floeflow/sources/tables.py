@@ -23,6 +23,10 @@ RAW_TABLES = (
     "ship_fixes",
     "newer_float_messages",
     "glider_wave_reports",
+    "regional_fields",
+    "attribute_sheet",
+    "header_names",
+    "vendor_files",
 )
 
 

@@ -23,6 +23,8 @@ MET_HEIGHT_BY_TYPE = {2: 0.4, 8: 0.84, 11: 0.71}
 # Cell geometry of the current profilers: blanking distance and cell size (m).
 HR_BLANKING, HR_CELL = 0.10, 0.04
 PROFILE_BLANKING, PROFILE_CELL = 0.10, 0.5
+#: Blanking distance (m) of the downlooking profiler.
+DOWNLOOKING_BLANKING = 0.4
 UPLOOKING_BLANKING, UPLOOKING_CELL = 0.10, 0.04
 DISSIPATION_UNIT_FACTOR = 10 ** (8 / 3)
 SEAWATER_DENSITY = 1030.0
@@ -320,3 +322,30 @@ def chosen_profile() -> Column:
     return F.when(up_eps.isNotNull() & (up_sum != 0), up).when(
         F.col("signature").isNotNull() & (hr_sum != 0), hrs
     )
+
+
+def _sums(values: Column) -> Column:
+    """Whether the values that are there add up to anything but 0."""
+    return F.coalesce(array_sum(values) != 0, F.lit(False))
+
+
+def profile_sections() -> Column:
+    """The profiles a burst offers for maps over depth and time: current speed (m/s), from
+    the downlooking profiler or else the slanted beams, and dissipation (m2/s3), from the
+    uplooking profiler or else the high-resolution one.  A profile that is all zero or
+    missing is passed over."""
+
+    def profile(quantity: str, source: str, z: Column, value: Column) -> Column:
+        return F.struct(F.lit(quantity).alias("quantity"), F.lit(source).alias("source"), z.alias("z"), value.alias("value"))
+
+    hr_eps, hr_z, east, north, slant_z = cell_vector_columns()
+    down, up = F.col("downlooking.velocity"), F.col("uplooking.eps")
+    down_z = cell_depths(F.size(down), DOWNLOOKING_BLANKING, PROFILE_CELL)
+    speeds = F.zip_with(east, north, lambda e, n: F.sqrt(e * e + n * n))
+    speed = F.when(_sums(down), profile("speed", "down", down_z, down)).when(
+        _sums(east) | _sums(north), profile("speed", "slant", slant_z, speeds)
+    )
+    dissipation = F.when(_sums(up), profile("dissipation", "up", uplooking_depths(), up)).when(
+        _sums(hr_eps), profile("dissipation", "hr", hr_z, hr_eps)
+    )
+    return F.array_compact(F.array(speed, dissipation))

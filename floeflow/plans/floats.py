@@ -688,3 +688,14 @@ def velocity_profile_long(spark: SparkSession, folder: str) -> DataFrame:
         F.col("c.speed").alias("speed"),
     )
 
+
+def float_profile_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Current speed and turbulence over depth and time, from whichever profiler each burst
+    of the usual and the newer floats carries."""
+    files = ["file_name", "received_ts", "content"]
+    both = messages(spark, folder).select(*files).unionByName(
+        read_table(spark, folder, "newer_float_messages").select(*files)
+    )
+    found = accepted_bursts(both).select(*KEY, F.inline(fl.profile_sections()))
+    cells = found.select(*KEY, "quantity", "source", F.posexplode(F.arrays_zip("z", "value")).alias("cell", "c"))
+    return cells.select(*KEY, "quantity", "source", F.col("cell").cast("int").alias("cell"), "c.z", "c.value")

@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from floeflow.plans import archive, buoys, fields, floats, gliders, status, waves
+from floeflow.plans import archive, buoys, fields, floats, gliders, matchups, refresh, status, vendor, waves
 from floeflow.streaming import jobs as streams
 
 JOBS = {
@@ -30,6 +30,8 @@ JOBS = {
     "recent_window_display": buoys.recent_window_display,
     "window_missing_counts": buoys.window_missing_counts,
     "l1_archive_export": archive.l1_archive_export,
+    "archive_attributes": archive.archive_attributes,
+    "vendor_file_ingest": vendor.vendor_file_ingest,
     "float_message_decode": floats.float_message_decode,
     "payload_version_rejects": floats.payload_version_rejects,
     "float_name_parse": floats.float_name_parse,
@@ -71,6 +73,7 @@ JOBS = {
     "turbulence_profile_long": floats.turbulence_profile_long,
     "integrated_dissipation": floats.integrated_dissipation,
     "velocity_profile_long": floats.velocity_profile_long,
+    "float_profile_sections": floats.float_profile_sections,
     "glider_report_parse": gliders.glider_report_parse,
     "shallow_deep_merge": gliders.shallow_deep_merge,
     "interpolated_positions": gliders.interpolated_positions,
@@ -92,8 +95,12 @@ JOBS = {
     "fleet_catalog_classify": fields.fleet_catalog_classify,
     "ship_position_zoom": fields.ship_position_zoom,
     "satellite_zoom_clip": fields.satellite_zoom_clip,
+    "ship_map_fields": fields.ship_map_fields,
+    "satellite_matchups": matchups.satellite_matchups,
+    "waves_in_ice": matchups.waves_in_ice,
     "position_labels": status.position_labels,
     "map_layers": status.map_layers,
+    "campaign_refresh": refresh.campaign_refresh,
     "buoy_ingest_incremental": streams.buoy_ingest_incremental,
     "latest_state_stream": streams.latest_state_stream,
     "glider_poll_windows": streams.glider_poll_windows,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -66,6 +67,17 @@ def write_csv(
     return path
 
 
+def write_csv_by_month(df: DataFrame, path: str, platform: Sequence[str], ts: str = "ts") -> str:
+    """Overwrite CSV files at ``path``: for every platform one file a month, ordered by time.
+
+    Rows are dealt by platform and month, a fixed rule, so the same rows give the same files
+    in every run.  What one platform reports in a month doesn't grow with the fleet."""
+    keys = [*platform, "month"]
+    rows = df.withColumn("month", F.date_format(ts, "yyyy-MM"))
+    order = [*keys, ts, *[c for c in df.columns if c not in (*platform, ts)]]
+    return write_csv(rows.repartition(*keys).sortWithinPartitions(*order), path, partition_by=keys)
+
+
 def read_parquet(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a written table back with its declared schema (partition columns included)."""
     return spark.read.schema(ddl).parquet(path)

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from floeflow.functions.columns import ddmm_to_degrees
-from floeflow.sources.sbd import DECODED_SCHEMA, decode_message
+from floeflow.sources.sbd import DECODED_SCHEMA, decode_messages
 
 NAME_TIME_FORMAT = "ddMMMyyyy_HHmmss"
 
 # The decoder runs in the executors' Python workers; shipping its code with the
 # task means executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(sys.modules[decode_message.__module__])
+cloudpickle.register_pickle_by_value(sys.modules[decode_messages.__module__])
 
 
 def name_platform(file_name: str | Column = "file_name") -> Column:
@@ -54,17 +54,11 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches):
-    arrow_schema = to_arrow_schema(DECODED_SCHEMA)
+    schema = to_arrow_schema(DECODED_SCHEMA)
     for batch in batches:
-        cols = batch.to_pydict()
-        rows = []
-        for name, copies, first, content in zip(
-            cols["file_name"], cols["n_copies"], cols["first_received"], cols["content"]
-        ):
-            row = decode_message(content) if content is not None else {}
-            row.update(file_name=name, n_copies=copies, first_received=first)
-            rows.append(row)
-        yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+        columns = {name: batch.column(name).cast(schema.field(name).type) for name in batch.schema.names[:3]}
+        columns |= decode_messages(batch.column("content").to_pylist(), schema)
+        yield pa.RecordBatch.from_arrays([columns[name] for name in schema.names], schema=schema)
 
 
 def decode_files(distinct: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ import struct
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from floeflow.plans import floats
-from floeflow.sources.sbd import decode_message
+from floeflow.sources.sbd import DECODED_SCHEMA, decode_messages
 
 
 def record(rtype: int, payload: bytes, port: int = 0) -> bytes:
@@ -63,6 +64,12 @@ def turbulence(ustar=1.0, eps=1e-4, u=3.0, v=4.0) -> bytes:
     return record(11, f32(ustar, eps, u, v, 0.0, 1.0, 0.5, 1.0) + f32(*freq) + f32(*energy))
 
 
+def decode_message(content: bytes) -> dict:
+    """One message, decoded between a missing and a refused one."""
+    columns = decode_messages([None, content, b"5"], to_arrow_schema(DECODED_SCHEMA))
+    return {name: column.to_pylist()[1] for name, column in columns.items()}
+
+
 def test_decode_fields_round_trip():
     content = b"7" + met() + waves(histogram=True) + ct(1.0, 30.0) + ct(2.0, 31.0) + battery(12.5)
     row = decode_message(content)
@@ -79,12 +86,13 @@ def test_decode_fields_round_trip():
 
 
 def test_refused_unknown_and_truncated():
-    assert decode_message(b"5" + battery(1.0)) == {"payload_version": 5, "accepted": False}
+    refused = {name: value for name, value in decode_message(b"5" + battery(1.0)).items() if value is not None}
+    assert refused == {"payload_version": 5, "accepted": False}
     unknown = decode_message(b"7" + record(99, b"x" * 20) + battery(9.0))
     assert unknown["n_unknown"] == 1 and unknown["power"]["battery"] == pytest.approx(9.0)
     cut = b"7" + battery(9.0) + waves()[:-10]
     truncated = decode_message(cut)
-    assert truncated["truncated"] and "waves" not in truncated
+    assert truncated["truncated"] and truncated["waves"] is None
     header_cut = decode_message(b"7" + battery(9.0) + b"\x03\x00")
     assert header_cut["truncated"]
     empty = decode_message(b"7" + signature(empty=True))

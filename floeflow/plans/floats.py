@@ -503,8 +503,7 @@ def float_track_compile(spark: SparkSession, folder: str, out_dir: str | None =
     track = (
         good.join(drift, KEY, "left")
         .join(counts, "platform_id")
-        .withColumn("wind_speed", F.when(capped, None).otherwise(F.col("wind_speed")).cast("double"))
-        .withColumn("wind_dir", F.when(capped, None).otherwise(F.col("wind_dir")).cast("double"))
+        .withColumns({c: F.when(~capped, F.col(c)) for c in ("wind_speed", "wind_dir")})
         .drop("_n")
     )
     path = output_path(spark, "float_tracks", out_dir)

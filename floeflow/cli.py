@@ -98,6 +98,8 @@ JOBS = {
     "ship_map_fields": fields.ship_map_fields,
     "satellite_matchups": matchups.satellite_matchups,
     "waves_in_ice": matchups.waves_in_ice,
+    "ice_edge_daily": matchups.ice_edge_daily,
+    "wave_decay_from_edge": matchups.wave_decay_from_edge,
     "position_labels": status.position_labels,
     "map_layers": status.map_layers,
     "campaign_refresh": refresh.campaign_refresh,

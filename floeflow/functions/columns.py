@@ -62,6 +62,12 @@ def wrap_longitude(lon: str | Column) -> Column:
     return F.when(lon > 180, lon - 360).otherwise(lon)
 
 
+def degree_band(lon: str | Column) -> Column:
+    """Nearest whole degree of longitude (halves up), from -179 to 180."""
+    band = F.floor(col(lon) + 0.5).cast("int")
+    return F.when(band == -180, 180).otherwise(band)
+
+
 def reciprocal_direction(d: str | Column) -> Column:
     """Direction in the opposite convention (from <-> toward)."""
     d = col(d)
@@ -107,9 +113,9 @@ def iso8601_duration(seconds: str | Column) -> Column:
     )
 
 
-def metres_north(lat: str | Column, ref_lat: float) -> Column:
+def metres_north(lat: str | Column, ref_lat: float | Column) -> Column:
     """Metres north of a reference latitude on a sphere of radius 6371 km."""
-    return F.radians(col(lat) - F.lit(ref_lat)) * EARTH_RADIUS_M
+    return F.radians(col(lat) - (ref_lat if isinstance(ref_lat, Column) else F.lit(ref_lat))) * EARTH_RADIUS_M
 
 
 def fixed_text(c: str | Column, digits: int) -> Column:

@@ -6,7 +6,7 @@ file once (the only Python step) and continue with built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floeflow.functions.columns import (
@@ -258,6 +258,28 @@ def wave_records_union(spark: SparkSession, folder: str) -> DataFrame:
     return wave_record_rows(accepted(spark, folder))
 
 
+def decay_fit(records: DataFrame, by: list[str] | None = None, **also: Column) -> DataFrame:
+    """Exponential decay of wave height ``hs`` with ``x``, the metres into the ice.
+
+    ``h0`` is the mean height outside (x < 0), ``alpha`` the least squares slope through the
+    origin of ``ln h0 - ln hs`` on ``x``.  Since ``sum(x (ln h0 - ln hs)) = ln h0 * sum(x) -
+    sum(x ln hs)``, one aggregate of partial sums gives both; each task sends one row of sums
+    for every group of ``by``.  ``also`` names further aggregates."""
+    inside, outside = F.col("x") > 0, F.col("x") < 0
+    sums = records.groupBy(*(by or [])).agg(
+        F.avg(F.when(outside, F.col("hs"))).alias("h0"),
+        F.count_if(outside).alias("n_out"),
+        F.count_if(inside).alias("n_in"),
+        F.sum(F.when(inside, F.col("x"))).alias("sx"),
+        F.sum(F.when(inside, F.col("x") * F.log(F.col("hs")))).alias("sx_ln_hs"),
+        F.sum(F.when(inside, F.col("x") * F.col("x"))).alias("sxx"),
+        *[aggregate.alias(name) for name, aggregate in also.items()],
+    )
+    slope = (F.log(F.col("h0")) * F.col("sx") - F.col("sx_ln_hs")) / F.col("sxx")
+    alpha = F.when((F.col("n_out") > 0) & (F.col("n_in") > 0), slope)
+    return sums.select(*(by or []), "h0", alpha.alias("alpha"), "n_out", "n_in", *also)
+
+
 def wave_attenuation_fit(
     spark: SparkSession,
     folder: str,
@@ -265,13 +287,7 @@ def wave_attenuation_fit(
     end: str | None = None,
     edge_lat: float = 72.4,
 ) -> DataFrame:
-    """Exponential decay rate of wave height north of the ice edge.
-
-    ``x`` = metres north of ``edge_lat``; ``h0`` = mean height south of it;
-    ``alpha`` = least squares slope through the origin of ``ln h0 - ln hs`` on ``x``.
-    Since ``sum(x (ln h0 - ln hs)) = ln h0 * sum(x) - sum(x ln hs)``, one global
-    aggregate of partial sums gives both; each task sends one row of sums.
-    """
+    """Exponential decay rate of wave height north of the ice edge at ``edge_lat``."""
     rec = wave_record_rows(accepted(spark, folder)).filter(
         (F.col("hs") > 0) & F.col("lat").isNotNull()
     )
@@ -279,24 +295,7 @@ def wave_attenuation_fit(
         rec = rec.filter(F.col("ts") >= F.lit(start).cast("timestamp"))
     if end is not None:
         rec = rec.filter(F.col("ts") <= F.lit(end).cast("timestamp"))
-    x = metres_north("lat", edge_lat)
-    pts = rec.select(x.alias("x"), F.col("hs"))
-    inside, outside = F.col("x") > 0, F.col("x") < 0
-    sums = pts.agg(
-        F.avg(F.when(outside, F.col("hs"))).alias("h0"),
-        F.count_if(outside).alias("n_out"),
-        F.count_if(inside).alias("n_in"),
-        F.sum(F.when(inside, F.col("x"))).alias("sx"),
-        F.sum(F.when(inside, F.col("x") * F.log(F.col("hs")))).alias("sx_ln_hs"),
-        F.sum(F.when(inside, F.col("x") * F.col("x"))).alias("sxx"),
-    )
-    slope = (F.log(F.col("h0")) * F.col("sx") - F.col("sx_ln_hs")) / F.col("sxx")
-    return sums.select(
-        "h0",
-        F.when((F.col("n_out") > 0) & (F.col("n_in") > 0), slope).alias("alpha"),
-        "n_out",
-        "n_in",
-    )
+    return decay_fit(rec.select(metres_north("lat", edge_lat).alias("x"), "hs"))
 
 
 # --- CT sensors and canonical observations ------------------------------------------

@@ -6,8 +6,8 @@ A query reads the files of many of its own nearest pivots, ranks what it finds t
 the footrule distance between the two orders, and measures the best fifth of each file
 exactly.  Large files are cut into blocks, so that no task holds a whole one.
 
-Defined results: vectors that are null, zero or hold null or non-finite components take
-no part; of vectors equally near the smaller id comes first; among fewer rows than
+Defined results: vectors that are null, zero, of another length than most or that hold null
+or non-finite components take no part; of vectors equally near the smaller id comes first; among fewer rows than
 neighbours asked for, all are returned; an empty table gives no rows.
 """
 
@@ -105,10 +105,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     score, the Euclidean distance in double precision."""
     own = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("asks"))
     own = own.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    n = own.count()
-    if not n:
+    sizes = own.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if not sizes:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    pivots = choose_pivots(own, n)
+    own = own.filter(F.size("embedding") == sizes["size"])
+    pivots = choose_pivots(own, sizes["count"])
     ordered = with_order(own, pivots)
     posts = ordered.select("vec_id", "embedding", "order", F.explode(F.slice("order", 1, POSTED)).alias("pivot"))
     reads = ordered.filter("asks").select("vec_id", "embedding", "order", F.explode("order").alias("pivot"))

@@ -148,8 +148,9 @@ def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def mask(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every span of its texts replaced by its kind in brackets; spans
     that overlap become one, named by the first."""
-    found = find(docs, text_col).withColumn("__sorted", F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))))
-    text = F.col(f"`{text_col}`")
+    names = ["text" if c == text_col else f"kept_{i}" for i, c in enumerate(docs.columns)]
+    found = find(docs.toDF(*names)).withColumn("__sorted", F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))))
+    text = F.col("text")
     whole = F.length(text).cast("int")
 
     def step(state: Column, span: Column) -> Column:
@@ -163,7 +164,7 @@ def mask(docs: DataFrame, text_col: str = "text") -> DataFrame:
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     end = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"].cast("int") + 1, whole))
     masked = F.when(F.size("__sorted") > 0, F.aggregate("__sorted", start, step, end)).otherwise(text)
-    return found.withColumn(text_col, masked).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return found.withColumn("text", masked).select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns)])
 
 
 def _written(spans: Column) -> Column:

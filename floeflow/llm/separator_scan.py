@@ -51,9 +51,9 @@ def _search(separator: int, id_type: str):
     return run
 
 
-def token_counts(spark: SparkSession, path: str, separator: int, id_type: str = "<u2", block_ids: int = BLOCK_IDS) -> DataFrame:
+def token_counts(spark: SparkSession, path: str | list[str], separator: int, id_type: str = "<u2", block_ids: int = BLOCK_IDS) -> DataFrame:
     """file, document (from 0), start, n_tokens (without the separator) and closed of
-    every document in the token files under ``path``."""
+    every document in the token files that ``path`` names."""
     width = np.dtype(id_type).itemsize
     files = spark.read.format("binaryFile").load(path).select(
         F.regexp_replace("path", "^file:/+", "file:///").alias("file"),

@@ -10,8 +10,9 @@ from __future__ import annotations
 import re
 import uuid
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on.  Adaptive execution re-plans joins at run time from
 # measured shuffle sizes (a join side is broadcast only when its measured size is
@@ -27,6 +28,12 @@ JOB_SETTINGS = {
 
 OUTPUT_DIR_KEY = "floeflow.output.dir"
 
+#: Removes a query's shuffle files when it ends, not when the driver collects its garbage.
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+#: Folders of the tables that ``reuse`` has written.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on (idempotent)."""
@@ -83,16 +90,29 @@ def reuse(df, name: str = "intermediate"):
 
     For intermediates that several branches of a job read (parsed replies,
     decoded messages), so that none of them recomputes them, and a lost
-    executor costs a re-read, not a re-parse.  The folder goes when the session's
-    process ends.  One columnar pass, unlike an RDD
-    checkpoint, which computes its input twice unless cached.
+    executor costs a re-read, not a re-parse.  The folder goes with ``release``, or when
+    the session's process ends; the shuffle files behind it go at once.  One columnar
+    pass, unlike an RDD checkpoint, which computes its input twice unless cached.
     """
     spark = df.sparkSession
     path = run_scoped_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
     hadoop_path, fs = _hadoop(spark, path)
     fs.deleteOnExit(hadoop_path)
-    return spark.read.schema(df.schema).parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    _written[kept] = path
+    return kept
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``reuse`` returned, once nothing reads them any more."""
+    for df in tables:
+        remove_own(df.sparkSession, _written.pop(df))
 
 
 def _hadoop(spark: SparkSession, path: str):

@@ -37,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CAPACITY = 2048
 SEPARATOR = 0
-#: Tokenised words a task remembers; beyond that it starts afresh.
+#: Tokenised words a worker remembers; beyond that it starts afresh.
 MAX_REMEMBERED = 400_000
 PIECE_COLUMNS = ["piece", "start", "length", "ids_crc32"]
 #: Rows numbered together when the pieces of one length are counted through.
@@ -116,14 +116,18 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, text_col:
     """One row per piece: the columns of ``docs`` but the text, then piece (from 0),
     start, length and the checksum of its ids.  Columns with those names are replaced."""
     with open(vocabulary, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": f.read()})
     source = beside_text(docs, text_col, [*PIECE_COLUMNS, text_col])
     schema = StructType(source.schema.fields[:-1] + [StructField(c, LongType()) for c in PIECE_COLUMNS])
     end = np.array([SEPARATOR], "<u4").tobytes()
 
     def cut(batches):
+        # a worker keeps what it was sent from task to task, and the tokenizer with it
+        held = shared.value
         with no_cycles():
-            yield from _cut(batches, WordTokenizer(shared.value))
+            if "tokenizer" not in held:
+                held["tokenizer"] = WordTokenizer(held["vocabulary"])
+            yield from _cut(batches, held["tokenizer"])
 
     def _cut(batches, tokenize):
         for batch in batches:

@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from floeflow.operators.float_decode import DECODED_AT_ONCE, _decode_batches
 from floeflow.plans import floats
 from floeflow.sources.sbd import DECODED_SCHEMA, decode_messages
 
@@ -188,3 +190,18 @@ def test_burst_archive_round_trip(spark, which, request, scratch_dir):
     platforms = {r["platform_id"] for r in want.select("platform_id").distinct().collect()}
     folders = {n.split("=", 1)[1] for n in os.listdir(os.path.join(scratch_dir, "float_burst_archive")) if "=" in n}
     assert folders == platforms
+
+
+def test_large_batches_are_decoded_in_slices():
+    """Made-up messages with a battery record each; decoded rows never pile up in one batch."""
+    n = 2 * DECODED_AT_ONCE + 3
+    columns = {
+        "file_name": [f"m{i}" for i in range(n)],
+        "n_copies": [1] * n,
+        "first_received": pa.array([dt.datetime(2022, 9, 1, tzinfo=dt.timezone.utc)] * n, pa.timestamp("us", "UTC")),
+        "content": [b"6" + struct.pack("<BBHf", 6, 0, 4, i) for i in range(n)],
+    }
+    out = list(_decode_batches(iter([pa.RecordBatch.from_pydict(columns)])))
+    assert max(b.num_rows for b in out) <= DECODED_AT_ONCE
+    rows = [(r["file_name"], r["power"]["battery"]) for b in out for r in b.to_pylist()]
+    assert rows == [(f"m{i}", float(i)) for i in range(n)]

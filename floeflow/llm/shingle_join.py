@@ -3,12 +3,12 @@
 Documents link when their sets of five-word shingles have a Jaccard measure of at
 least 0.75.  The result is exact: no link between different texts is missed.
 
-1. Every document becomes a point: its shingles are hashed into groups, and the
-   group counts are the point's coordinates.  Two documents cannot share more shingles
-   than the sum of the smaller of their counts in each group.
+1. Every document becomes a point: its shingles are hashed into groups and their parts,
+   and the counts of these are the point's coordinates.  Two documents cannot share more
+   shingles than the sum of the smaller of their counts in each part.
 2. Documents with equal sets are one point.  Points meet in cells: linked documents
    must share a shingle among the first quarter of each set, in an order that puts
-   shingles known to be frequent last, so common passages rarely open a cell.
+   frequent shingles last, so common passages rarely open a cell.
 3. Within large groups of copies it is enough to link each document to a centre: the
    least document of most of its cells.  These few pairs are checked first and give
    provisional components.
@@ -48,16 +48,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORDS = 5
 #: Least Jaccard measure of a link, as a fraction.
 NUMERATOR, DENOMINATOR = 3, 4
-GROUPS = 64
-#: Shingles ordered last because they are frequent; any choice keeps the result exact.
-MAX_FREQUENT = 100_000
+#: Groups of shingles and their parts; each part's count is a byte.
+GROUPS, PARTS = 64, 4
+#: Greatest count of a part, and the most shingles that counts can show as shared.
+MOST = 255
+MOST_SHARED = MOST * GROUPS * PARTS
+#: Slots in which shingles are counted, by hash, to put frequent ones last, and how many of
+#: them are added up at a time; any order keeps the result exact.
+SLOTS, SLOTS_AT_ONCE = 1 << 22, 1 << 17
 LEAF = 32
 #: Points of a cell that make a block, about.
 BLOCK = 4096
 #: Leaves compared with one leaf at a time, and surviving pairs handed on at a time.
 LEAVES_AT_ONCE, PAIRS_AT_ONCE = 64, 200_000
-#: Shingles that a task counts at a time, looking for frequent ones.
-COUNTED_AT_ONCE = 2_000_000
 #: Shingles in a sample of a set, and the standard deviations that leave no doubt.
 SAMPLE, DOUBT = 256, 6.0
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -87,49 +90,53 @@ def _texts(batches):
             yield part.column(0), [t or "" for t in part.column(1).to_pylist()]
 
 
-def _count_frequent(batches, least: int):
-    """Shingles that at least ``least`` documents of this task hold, counted."""
-    pending, held = [], 0
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(20) & np.uint64(SLOTS - 1)).astype(np.int64)
 
-    def counted():
-        found, n = np.unique(np.concatenate(pending), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found[n >= least].view(np.int64)), pa.array(n[n >= least])], names=["shingle", "n"])
 
+def _count_slots(batches):
+    """How many of this task's documents hold shingles of each slot, in parts."""
+    counts = np.zeros(SLOTS, np.uint32)
     for _, texts in _texts(batches):
-        for text in texts:
-            pending.append(shingles(text))
-            held += len(pending[-1])
-            if held > COUNTED_AT_ONCE:
-                yield counted()
-                pending, held = [], 0
-    if pending:
-        yield counted()
+        held = [shingles(text) for text in texts]
+        counts += np.bincount(_slots(np.concatenate(held)), minlength=SLOTS).astype(np.uint32)
+    parts = np.minimum(counts, 0xFFFF).astype("<u2").reshape(-1, SLOTS_AT_ONCE)
+    for part, own in enumerate(parts):
+        if own.any():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([own.tobytes()])], names=["part", "counts"])
+
 
+def _added(parts: pa.Table) -> pa.Table:
+    total = np.zeros(SLOTS_AT_ONCE, np.uint64)
+    for own in parts.column("counts"):
+        total += np.frombuffer(own.as_buffer(), "<u2")
+    return pa.table({"part": parts.column("part").slice(0, 1), "counts": [np.minimum(total, 0xFFFF).astype("<u2").tobytes()]})
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """The most frequent shingles over all documents, at most ``MAX_FREQUENT``, sorted."""
-    counts = docs.mapInArrow(tidy(partial(_count_frequent, least=8)), "shingle long, n long")
-    top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT)
-    return np.sort(top.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+def frequencies(docs: DataFrame) -> np.ndarray:
+    """For each slot, how many documents hold shingles of it; of fixed size, whatever the input."""
+    schema = "part int, counts binary"
+    counts = docs.mapInArrow(tidy(_count_slots), schema).groupBy("part").applyInArrow(_added, schema)
+    total = np.zeros((SLOTS // SLOTS_AT_ONCE, SLOTS_AT_ONCE), np.uint16)
+    for row in counts.toLocalIterator():
+        total[row["part"]] = np.frombuffer(row["counts"], "<u2")
+    return total.ravel()
 
 
 def _points(batches, frequent):
-    rare_first = frequent.value
     for part in (part for batch in batches for part in slices(batch)):
         texts = [t or "" for t in part.column(1).to_pylist()]
         rows = []
         for text in texts:
             found = shingles(text)
             n = len(found)
-            late = np.zeros(n, bool)
-            if n and len(rare_first):
-                at = np.minimum(np.searchsorted(rare_first, found), len(rare_first) - 1)
-                late = rare_first[at] == found
-            ordered = np.concatenate([found[~late], found[late]])
+            ordered = found[np.argsort(frequent.value[_slots(found)], kind="stable")]
             first = n - -(-n * NUMERATOR // DENOMINATOR) + 1 if n else 0
-            counts = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+            counts = np.bincount((found & np.uint64(GROUPS * PARTS - 1)).astype(np.int64), minlength=GROUPS * PARTS)
+            if counts.max() > MOST:  # such a set may share all shingles of any other
+                counts[:] = MOST
             whole = found.tobytes()
-            rows.append((n, (zlib.crc32(whole) << 32 | zlib.adler32(whole[::-1])) - 2**63 if n else None, int((found * FACTORS[2]).sum().view(np.int64)) if n else None, ordered[:first].view(np.int64), counts.astype("<u4").tobytes()))
+            rows.append((n, (zlib.crc32(whole) << 32 | zlib.adler32(whole[::-1])) - 2**63 if n else None, int((found * FACTORS[2]).sum().view(np.int64)) if n else None, ordered[:first].view(np.int64), counts.astype(np.uint8).tobytes()))
         n, one, two, prefix, counts = zip(*rows)
         yield pa.RecordBatch.from_arrays(
             [part.column(0), part.column(2), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
@@ -137,6 +144,17 @@ def _points(batches, frequent):
         )
 
 
+def _counts(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """The counts of points, a row each."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS * PARTS)
+
+
+def _may_link(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether sets of sizes a and b with counts x and y can reach the measure."""
+    shared = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+    return _enough(np.minimum(a, MOST_SHARED), np.minimum(b, MOST_SHARED), shared)
+
+
 def _enough(a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Whether sets of sizes a and b that share so many shingles reach the measure."""
     return DENOMINATOR * shared >= NUMERATOR * (a + b - shared)
@@ -159,7 +177,7 @@ def _leaf_pairs(sizes: np.ndarray, counts: np.ndarray, component: np.ndarray, bl
         pure.append(np.where(low == high, low, -1))
     for i, first in enumerate(firsts):
         own = order[first : first + LEAF]
-        open_ = _enough(least[i], least[i:], np.minimum(top[i], top[i:]).sum(axis=1))
+        open_ = _may_link(least[i], least[i:], top[i], top[i:])
         for kind in pure:
             open_ &= (kind[i:] != kind[i]) | (kind[i] < 0)
         found = np.flatnonzero(open_) + i
@@ -176,7 +194,7 @@ def _cell_pairs(batches):
 
     def pairs(rows: pa.Table):
         cell, doc, component, size, block = (rows.column(c).to_numpy() for c in ("cell", "doc", "component", "n", "block"))
-        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+        counts = _counts(rows.column("counts"))
         starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
         lengths = np.diff(np.append(starts, len(cell)))
         small = np.repeat(lengths <= LEAF, lengths)
@@ -200,7 +218,7 @@ def _cell_pairs(batches):
             a, b = a[apart], b[apart]
             for at in range(0, len(a), 50_000):
                 x, y = a[at : at + 50_000], b[at : at + 50_000]
-                fits = _enough(size[x], size[y], np.minimum(counts[x], counts[y]).sum(axis=1))
+                fits = _may_link(size[x], size[y], counts[x], counts[y])
                 out.append(np.stack([doc[x[fits]], doc[y[fits]]]))
                 held += out[-1].shape[1]
                 if held > PAIRS_AT_ONCE:
@@ -245,8 +263,7 @@ def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 own = {c: batch.column(batch.schema.get_field_index(c)) for c in batch.schema.names}
-                x, y = (np.frombuffer(b"".join(own[c].to_pylist()), "<u4").reshape(-1, GROUPS) for c in ("counts_a", "counts_b"))
-                fits = _enough(own["n_a"].to_numpy(), own["n_b"].to_numpy(), np.minimum(x, y).sum(axis=1, dtype=np.int64))
+                fits = _may_link(own["n_a"].to_numpy(), own["n_b"].to_numpy(), _counts(own["counts_a"]), _counts(own["counts_b"]))
                 yield pa.RecordBatch.from_arrays([own["a"], own["b"]], names=["a", "b"]).filter(pa.array(fits))
 
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(test, "a long, b long")
@@ -327,7 +344,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     """doc_id, row_key (of id and text), n, key1 and key2 (which stand for the set of
     shingles) and component_id of every row."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(frequencies(docs))
     schema = "doc_id long, row_key long, n long, key1 long, key2 long, prefix array<long>, counts binary"
     points = reuse(docs.withColumn("row_key", _row_key()).mapInArrow(tidy(partial(_points, frequent=shared)), schema), "points")
     same = ["n", "key1", "key2"]

@@ -15,7 +15,8 @@ least 0.75.  The result is exact: no link between different texts is missed.
 4. Only points of different components still have to be compared.  In every cell a
    packed tree over the points, with the greatest counts of each node, leaves out nodes
    and pairs whose bound is too low; what survives is checked.  Large cells are cut into
-   blocks, and each pair of blocks is compared on its own.
+   blocks, and each pair of blocks is compared on its own.  A pair that also meets in an
+   earlier cell is left to that one.
 
 Checks compare samples of the two sets first; pairs within six standard deviations of
 the limit are decided on the whole sets.
@@ -59,6 +60,8 @@ SLOTS, SLOTS_AT_ONCE = 1 << 22, 1 << 17
 LEAF = 32
 #: Points of a cell that make a block, about.
 BLOCK = 4096
+#: So many of a point's first cells go with it, for pairs that meet in many cells.
+FIRST_CELLS = 8
 #: Leaves compared with one leaf at a time, and surviving pairs handed on at a time.
 LEAVES_AT_ONCE, PAIRS_AT_ONCE = 64, 200_000
 #: Shingles in a sample of a set, and the standard deviations that leave no doubt.
@@ -188,13 +191,23 @@ def _leaf_pairs(sizes: np.ndarray, counts: np.ndarray, component: np.ndarray, bl
             yield order[a[a < b]], order[b[a < b]]
 
 
+def _met_before(shingle: np.ndarray, first: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether pairs that meet in a cell share an earlier one among the first cells of both."""
+    return ((first[:, :, None] == other[:, None, :]) & (first < shingle[:, None])[:, :, None]).any(axis=(1, 2))
+
+
 def _cell_pairs(batches):
     """Candidate pairs of different components within cells; rows come sorted by cell.
-    Rows with a block are compared with those of another block only."""
+    Rows with a block are compared with those of another block only; those with their
+    points' first cells leave a pair to the earliest cell that both name."""
 
     def pairs(rows: pa.Table):
         cell, doc, component, size, block = (rows.column(c).to_numpy() for c in ("cell", "doc", "component", "n", "block"))
         counts = _counts(rows.column("counts"))
+        named = "first" in rows.column_names
+        if named:
+            shingle = rows.column("shingle").to_numpy()
+            first = pa.chunked_array([c.flatten() for c in rows.column("first").chunks]).to_numpy().reshape(-1, FIRST_CELLS)
         starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
         lengths = np.diff(np.append(starts, len(cell)))
         small = np.repeat(lengths <= LEAF, lengths)
@@ -218,7 +231,9 @@ def _cell_pairs(batches):
             a, b = a[apart], b[apart]
             for at in range(0, len(a), 50_000):
                 x, y = a[at : at + 50_000], b[at : at + 50_000]
-                fits = _may_link(size[x], size[y], counts[x], counts[y])
+                fits = np.flatnonzero(_may_link(size[x], size[y], counts[x], counts[y]))
+                if named:
+                    fits = fits[~_met_before(shingle[x[fits]], first[x[fits]], first[y[fits]])]
                 out.append(np.stack([doc[x[fits]], doc[y[fits]]]))
                 held += out[-1].shape[1]
                 if held > PAIRS_AT_ONCE:
@@ -250,6 +265,7 @@ def _dealt(cells: DataFrame) -> DataFrame:
     return met.select(
         F.when(F.col("blocks") == 1, F.col("shingle")).otherwise(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other"))).alias("cell"),
         F.when(alone, -1).otherwise(F.col("own")).alias("block"),
+        "shingle",
         "doc",
         "component",
     )
@@ -356,12 +372,16 @@ def _grouped(docs: DataFrame) -> DataFrame:
         not_in(real.select("doc_id", "prefix"), "doc_id", reuse(copies, "copies"))
         .select(F.col("doc_id").alias("doc"), F.explode("prefix").alias("shingle"))
         .withColumns({"low": F.min("doc").over(cell), "high": F.max("doc").over(cell)})
+        .withColumn("members", F.bit_xor(F.xxhash64("doc")).over(cell))
         .filter("low < high")
-        .drop("high")
+        # near copies share many shingles: those of the same members make one cell, and if the
+        # members of two cells only seem the same, they meet in one that holds both
+        .groupBy("doc", "low", F.xxhash64("low", "high", "members").alias("shingle"))
+        .agg(F.count("*").alias("shared"))
     )
     cells = reuse(cells, "cells")
     # a document's centre is the least document of most of its cells
-    centres = cells.filter("low < doc").groupBy("doc", "low").count().groupBy("doc").agg(
+    centres = cells.filter("low < doc").groupBy("doc", "low").agg(F.sum("shared").alias("count")).groupBy("doc").agg(
         F.max(F.struct("count", (-F.col("low")).alias("minus"))).alias("most")
     )
     centred = centres.select((-F.col("most.minus")).alias("a"), F.col("doc").alias("b"))
@@ -372,10 +392,13 @@ def _grouped(docs: DataFrame) -> DataFrame:
     placed = cells.select("shingle", "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc"))
     met = placed.withColumns({"low": F.min("component").over(cell), "high": F.max("component").over(cell), "members": F.count("*").over(cell)})
+    none = F.array_repeat(F.lit(2**63 - 1), FIRST_CELLS)
+    first_cells = cells.groupBy("doc").agg(F.slice(F.concat(F.array_sort(F.collect_list("shingle")), none), 1, FIRST_CELLS).alias("first"))
     open_cells = (
         _dealt(met.filter("low < high"))
         .join(sets, "doc")
-        .select("cell", "block", "doc", "component", "n", "counts")
+        .join(first_cells, "doc")
+        .select("cell", "block", "shingle", "doc", "component", "n", "counts", "first")
         .repartition("cell")
         .sortWithinPartitions("cell", "n", "doc")
     )

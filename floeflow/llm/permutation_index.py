Nearest neighbours: orders are compared over the query's own pivots only

Symptom: Finding the nearest neighbours took 887 CPU seconds a GB on 51,282 vectors, most of it in the Python workers.
Evidence: 12 of the tasks' seconds went into measuring the blocks of the inverted files. There each query was compared with each vector over all 256 pivots, although an order holds 64, and full sorts by distance and id followed.
Fix: The footrule distance is a constant less twice the weight that two orders share, so only the query's 64 pivots are looked at. Vectors are sorted by id once for each block, and blocks arrive as Arrow tables, without pandas objects for each list.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 228 -> 192 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3236 -> 1031 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.28 GB, longest task 179 -> 35 s, peak JVM execution memory of a task 157 -> 157 MB; with hot keys, at 0.6 GB of input CPU 182 -> 186 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -17,6 +17,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,7 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIVOTS = 256
 #: Pivots whose files hold a vector; pivots whose files a query reads.  The longer order
-#: is also what the footrule compares.
+#: is also what the footrule compares; it has at most 255 pivots, so that sums of places
+#: fit 16 bits.
 POSTED, READ = 4, 64
 #: Share of a file block, and least number of its vectors, that a query measures exactly.
 MEASURED_SHARE, MEASURED_LEAST = 0.2, 50
@@ -65,35 +67,52 @@ def with_order(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return vectors.withColumn("order", order("embedding"))
 
 
-def _ranks(orders: np.ndarray, n_pivots: int) -> np.ndarray:
-    """Place of every pivot in each order; pivots outside it share the place after."""
-    out = np.full((len(orders), n_pivots), orders.shape[1], np.int16)
-    np.put_along_axis(out, orders, np.arange(orders.shape[1], dtype=np.int16)[None], axis=1)
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length, none of them null, as the rows of a matrix."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _weights(orders: np.ndarray, n_pivots: int) -> np.ndarray:
+    """A row per pivot and a column per order: how far before the end of the order the pivot stands, 0 outside it."""
+    length = orders.shape[1]
+    out = np.zeros((n_pivots, len(orders)), np.int16)
+    np.put_along_axis(out, orders.T.astype(np.int64), np.arange(length, 0, -1, dtype=np.int16)[:, None], axis=0)
     return out
 
 
 def _measure(k: int, n_pivots: int):
-    """The ``k`` nearest vectors of one block for each of its queries."""
+    """The ``k`` nearest vectors of one block for each of its queries.
+
+    All orders are equally long, so the footrule distance of two of them is a constant less
+    twice the sum of the smaller of their weights.  Only pivots in both orders add to that
+    sum: the query's own pivots are all that has to be looked at."""
 
-    def run(key, queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        out = {"query_id": [], "vec_id": [], "score": []}
+    def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+        query_ids, found, scores = [], [], []
         if len(queries) and len(vectors):
+            # Stable sorts below then leave vectors that tie in the order of their ids.
+            vectors = vectors.take(np.argsort(vectors["vec_id"].to_numpy(), kind="stable"))
             ids = vectors["vec_id"].to_numpy()
-            places = _ranks(np.stack(vectors["order"].to_numpy()).astype(np.int64), n_pivots)
-            points = np.stack(vectors["embedding"].to_numpy()).astype(np.float64)
-            own = _ranks(np.stack(queries["seen"].to_numpy()).astype(np.int64), n_pivots)
+            weights = _weights(_matrix(vectors["order"]), n_pivots)
+            points = _matrix(vectors["embedding"]).astype(np.float64)
+            orders = _matrix(queries["seen"])
+            own = np.arange(orders.shape[1], 0, -1, dtype=np.int16)[:, None]
             measured = max(MEASURED_LEAST, int(MEASURED_SHARE * len(ids)))
-            for query, place, point in zip(queries["query_id"], own, queries["point"]):
-                footrule = np.abs(places - place).sum(axis=1, dtype=np.int64)
-                footrule[ids == query] = np.iinfo(np.int64).max
-                best = np.lexsort((ids, footrule))[:measured]
-                best = best[ids[best] != query]
-                score = np.sqrt(((points[best] - np.asarray(point, np.float64)) ** 2).sum(axis=1))
-                top = np.lexsort((ids[best], score))[:k]
-                out["query_id"] += [query] * len(top)
-                out["vec_id"] += ids[best][top].tolist()
-                out["score"] += score[top].tolist()
-        return pd.DataFrame(out).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+            asked = _matrix(queries["point"]).astype(np.float64)
+            for query, order, point in zip(queries["query_id"].to_numpy(), orders, asked):
+                shared = np.minimum(weights[order], own).sum(axis=0, dtype=np.int16)
+                shared[ids == query] = -1
+                best = np.argsort(-shared, kind="stable")[:measured]
+                best = np.sort(best[ids[best] != query])
+                score = np.sqrt(((points[best] - point) ** 2).sum(axis=1))
+                top = np.argsort(score, kind="stable")[:k]
+                query_ids.append(np.full(len(top), query))
+                found.append(ids[best[top]])
+                scores.append(score[top])
+        joined = lambda parts, kind: pa.array(np.concatenate([np.empty(0, kind), *parts]))
+        return pa.table(
+            {"query_id": joined(query_ids, np.int64), "vec_id": joined(found, np.int64), "score": joined(scores, np.float64)}
+        )
 
     return run
 
@@ -125,7 +144,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     found = (
         reads.groupBy(*[f"asked_{c}" for c in keys])
         .cogroup(posts.select(*keys, "vec_id", "embedding", "order").groupBy(*keys))
-        .applyInPandas(_measure(k, len(pivots)), "query_id long, vec_id long, score double")
+        .applyInArrow(_measure(k, len(pivots)), "query_id long, vec_id long, score double")
         .distinct()
     )
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

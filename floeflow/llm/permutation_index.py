Nearest neighbours: vectors reach the pivot order as Arrow arrays

Symptom: After blocks were measured more cheaply, nearest neighbours still took 556 CPU seconds a GB on 51,282 vectors, 314 of them in the Python workers.
Evidence: The order of the pivots took 2.8 s of Python in each pass over the vectors. Sorting the distances is 0.75 s of that; much of the rest turned each vector and each order into an object of its own.
Fix: The function takes and returns Arrow arrays, so a batch of vectors is one matrix from the start.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 228 -> 192 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3236 -> 1031 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.28 GB, longest task 179 -> 35 s, peak JVM execution memory of a task 157 -> 157 MB; with hot keys, at 0.6 GB of input CPU 182 -> 186 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -16,7 +16,6 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from pyspark import cloudpickle
@@ -53,25 +52,27 @@ def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
     return np.array(found[: max(1, min(PIVOTS, n // 8))], np.float64)
 
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of equal length, none of them null, as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def with_order(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """``vectors`` with ``order``: the numbers of the nearest pivots, nearest first."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
-    @F.pandas_udf("array<smallint>")
-    def order(column: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<smallint>")
+    def order(column: pa.Array) -> pa.Array:
         own = shared.value
-        x = np.stack(column.to_numpy()).astype(np.float64)
+        x = _matrix(column).astype(np.float64)
         distance = (own**2).sum(axis=1) - 2 * x @ own.T
-        return pd.Series(list(np.argsort(distance, axis=1, kind="stable")[:, :READ].astype(np.int16)))
+        nearest_first = np.argsort(distance, axis=1, kind="stable")[:, :READ].astype(np.int16)
+        starts = np.arange(len(x) + 1, dtype=np.int32) * nearest_first.shape[1]
+        return pa.ListArray.from_arrays(starts, nearest_first.ravel())
 
     return vectors.withColumn("order", order("embedding"))
 
 
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    """Lists of equal length, none of them null, as the rows of a matrix."""
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
-
-
 def _weights(orders: np.ndarray, n_pivots: int) -> np.ndarray:
     """A row per pivot and a column per order: how far before the end of the order the pivot stands, 0 outside it."""
     length = orders.shape[1]
@@ -93,12 +94,12 @@ def _measure(k: int, n_pivots: int):
             # Stable sorts below then leave vectors that tie in the order of their ids.
             vectors = vectors.take(np.argsort(vectors["vec_id"].to_numpy(), kind="stable"))
             ids = vectors["vec_id"].to_numpy()
-            weights = _weights(_matrix(vectors["order"]), n_pivots)
-            points = _matrix(vectors["embedding"]).astype(np.float64)
-            orders = _matrix(queries["seen"])
+            weights = _weights(_matrix(vectors["order"].combine_chunks()), n_pivots)
+            points = _matrix(vectors["embedding"].combine_chunks()).astype(np.float64)
+            orders = _matrix(queries["seen"].combine_chunks())
             own = np.arange(orders.shape[1], 0, -1, dtype=np.int16)[:, None]
             measured = max(MEASURED_LEAST, int(MEASURED_SHARE * len(ids)))
-            asked = _matrix(queries["point"]).astype(np.float64)
+            asked = _matrix(queries["point"].combine_chunks()).astype(np.float64)
             for query, order, point in zip(queries["query_id"].to_numpy(), orders, asked):
                 shared = np.minimum(weights[order], own).sum(axis=0, dtype=np.int16)
                 shared[ids == query] = -1

Nearest neighbours: both sides of the inverted files are counted in one pass

Symptom: Nearest neighbours read 307,692 rows for 51,282 vectors, six scans of the whole table.
Evidence: Two of the scans only counted, one the vectors in each pivot's file and one the queries that read it. Each filtered the vectors and computed pivot orders again, and a join put the two counts together.
Fix: One scan and one aggregation count both.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 228 -> 192 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3236 -> 1031 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.28 GB, longest task 179 -> 35 s, peak JVM execution memory of a task 157 -> 157 MB; with hot keys, at 0.6 GB of input CPU 182 -> 186 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -118,6 +118,16 @@ def _measure(k: int, n_pivots: int):
     return run
 
 
+def file_blocks(ordered: DataFrame) -> DataFrame:
+    """A row per pivot whose file holds vectors and is read: how many blocks its vectors
+    (``blocks``) and its queries (``asking``) fill."""
+    entries = F.when(F.col("asks"), F.col("order")).otherwise(F.slice("order", 1, POSTED))
+    files = ordered.select("asks", F.posexplode(entries).alias("place", "pivot")).groupBy("pivot")
+    blocks = lambda held: F.ceil(F.count_if(held) / BLOCK).cast("int")
+    counted = files.agg(blocks(F.col("place") < POSTED).alias("blocks"), blocks(F.col("asks")).alias("asking"))
+    return counted.filter("blocks > 0 and asking > 0")
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` nearest other rows found for every row that ``is_query`` holds for.
 
@@ -133,8 +143,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     ordered = with_order(own, pivots)
     posts = ordered.select("vec_id", "embedding", "order", F.explode(F.slice("order", 1, POSTED)).alias("pivot"))
     reads = ordered.filter("asks").select("vec_id", "embedding", "order", F.explode("order").alias("pivot"))
-    blocks = lambda df, name: df.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    cut = F.broadcast(blocks(posts, "blocks").join(blocks(reads, "asking"), "pivot"))  # a row per pivot
+    cut = F.broadcast(file_blocks(ordered))  # a row per pivot
     numbered = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     posts = posts.join(cut, "pivot").withColumns({"block": dealt("blocks"), "part": numbered("asking")})

Nearest neighbours: unusable vectors are told by compiled expressions

Symptom: Nearest neighbours used 235 seconds of JVM CPU a GB on 51,282 vectors.
Evidence: Each scan first drops vectors with null, NaN or infinite components and zero vectors. It called a lambda several times for every component, and Spark interprets those instead of compiling them.
Fix: The same test now uses the least and the greatest component and one search for nulls, all of which Spark compiles. The search for near duplicate vectors shares this test.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 228 -> 192 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3236 -> 1031 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.28 GB, longest task 179 -> 35 s, peak JVM execution memory of a task 157 -> 157 MB; with hot keys, at 0.6 GB of input CPU 182 -> 186 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -39,8 +39,9 @@ BLOCK = 5000
 
 def usable(vector: Column) -> Column:
     """Whether a vector takes part."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
+    low, high, infinity = F.array_min(vector), F.array_max(vector), F.lit(float("inf")).cast("float")
+    whole = ~F.array_contains(vector, -infinity)  # null where a component is null
+    return F.coalesce(whole & (high < infinity) & ((low != 0) | (high != 0)), F.lit(False))  # NaN is above infinity
 
 
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
